@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logsift.jobs.landing import LEVEL_TOTALS_BY_DAY_SQL
 from logsift.operators.files import attach_file_attributes
 from logsift.operators.records import parse_log_records
 from logsift.session import fresh_dir
@@ -160,11 +161,5 @@ def upsert_daily_level_totals_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 
-def _by_day_sql() -> str:
-    from logsift.jobs.landing import LEVEL_TOTALS_BY_DAY_SQL
-
-    return LEVEL_TOTALS_BY_DAY_SQL
-
-
 # The upserted table ends equal to the per-day totals over the whole table.
-UPSERT_DAILY_LEVEL_TOTALS_SQL = _by_day_sql()
+UPSERT_DAILY_LEVEL_TOTALS_SQL = LEVEL_TOTALS_BY_DAY_SQL

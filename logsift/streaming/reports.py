@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.functions.patterns import REPORT_LEVEL, SEARCH_PATTERN
+from logsift.functions.text import longest_match_length
+from logsift.jobs.landing import LEVEL_TOTALS_DEDUPLICATED_SQL
+from logsift.jobs.reports import (
+    BUSIEST_INTERVALS_SQL,
+    LEVEL_COUNTS_BY_INTERVAL_SQL,
+    LEVEL_TOTALS_SQL,
+    LONGEST_MATCH_BY_LEVEL_SQL,
+)
 from logsift.operators.aggregates import busiest_first
 from logsift.operators.dedup import LINE_KEY
 from logsift.operators.records import filter_level, parse_log_records
 from logsift.plans.reports import interval_counts
-from logsift.functions.text import longest_match_length
 from logsift.session import fresh_dir
 from logsift.sources.tables import table_path
 from logsift.streaming.sinks import latest_result, run_until_caught_up
@@ -125,15 +132,9 @@ def streaming_dedup_level_totals_job(spark: SparkSession, tables_dir: str) -> Da
 
 # ------------------------------------------------ reference SQL (batch results)
 
-def _batch_sql(module: str, name: str) -> str:
-    import importlib
-
-    return getattr(importlib.import_module(module), name)
-
-
-STREAMING_LEVEL_TOTALS_SQL = _batch_sql("logsift.jobs.reports", "LEVEL_TOTALS_SQL")
-STREAMING_LEVEL_COUNTS_BY_INTERVAL_SQL = _batch_sql("logsift.jobs.reports", "LEVEL_COUNTS_BY_INTERVAL_SQL")
-STREAMING_BUSIEST_INTERVALS_SQL = _batch_sql("logsift.jobs.reports", "BUSIEST_INTERVALS_SQL")
-STREAMING_LONGEST_MATCH_SQL = _batch_sql("logsift.jobs.reports", "LONGEST_MATCH_BY_LEVEL_SQL")
+STREAMING_LEVEL_TOTALS_SQL = LEVEL_TOTALS_SQL
+STREAMING_LEVEL_COUNTS_BY_INTERVAL_SQL = LEVEL_COUNTS_BY_INTERVAL_SQL
+STREAMING_BUSIEST_INTERVALS_SQL = BUSIEST_INTERVALS_SQL
+STREAMING_LONGEST_MATCH_SQL = LONGEST_MATCH_BY_LEVEL_SQL
 # Equal to the batch result when copies of a file line carry the same text.
-STREAMING_DEDUP_LEVEL_TOTALS_SQL = _batch_sql("logsift.jobs.landing", "LEVEL_TOTALS_DEDUPLICATED_SQL")
+STREAMING_DEDUP_LEVEL_TOTALS_SQL = LEVEL_TOTALS_DEDUPLICATED_SQL
