@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logsift.jobs.landing import LEVEL_TOTALS_BY_DAY_SQL
+from logsift.jobs import landing as batch_landing
 from logsift.operators.files import attach_file_attributes
 from logsift.operators.records import parse_log_records
 from logsift.session import fresh_dir
@@ -162,4 +162,4 @@ def upsert_daily_level_totals_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # The upserted table ends equal to the per-day totals over the whole table.
-UPSERT_DAILY_LEVEL_TOTALS_SQL = LEVEL_TOTALS_BY_DAY_SQL
+UPSERT_DAILY_LEVEL_TOTALS_SQL = batch_landing.LEVEL_TOTALS_BY_DAY_SQL

@@ -15,13 +15,8 @@ from pyspark.sql import functions as F
 
 from logsift.functions.patterns import REPORT_LEVEL, SEARCH_PATTERN
 from logsift.functions.text import longest_match_length
-from logsift.jobs.landing import LEVEL_TOTALS_DEDUPLICATED_SQL
-from logsift.jobs.reports import (
-    BUSIEST_INTERVALS_SQL,
-    LEVEL_COUNTS_BY_INTERVAL_SQL,
-    LEVEL_TOTALS_SQL,
-    LONGEST_MATCH_BY_LEVEL_SQL,
-)
+from logsift.jobs import landing as batch_landing
+from logsift.jobs import reports as batch_reports
 from logsift.operators.aggregates import busiest_first
 from logsift.operators.dedup import LINE_KEY
 from logsift.operators.records import filter_level, parse_log_records
@@ -132,9 +127,9 @@ def streaming_dedup_level_totals_job(spark: SparkSession, tables_dir: str) -> Da
 
 # ------------------------------------------------ reference SQL (batch results)
 
-STREAMING_LEVEL_TOTALS_SQL = LEVEL_TOTALS_SQL
-STREAMING_LEVEL_COUNTS_BY_INTERVAL_SQL = LEVEL_COUNTS_BY_INTERVAL_SQL
-STREAMING_BUSIEST_INTERVALS_SQL = BUSIEST_INTERVALS_SQL
-STREAMING_LONGEST_MATCH_SQL = LONGEST_MATCH_BY_LEVEL_SQL
+STREAMING_LEVEL_TOTALS_SQL = batch_reports.LEVEL_TOTALS_SQL
+STREAMING_LEVEL_COUNTS_BY_INTERVAL_SQL = batch_reports.LEVEL_COUNTS_BY_INTERVAL_SQL
+STREAMING_BUSIEST_INTERVALS_SQL = batch_reports.BUSIEST_INTERVALS_SQL
+STREAMING_LONGEST_MATCH_SQL = batch_reports.LONGEST_MATCH_BY_LEVEL_SQL
 # Equal to the batch result when copies of a file line carry the same text.
-STREAMING_DEDUP_LEVEL_TOTALS_SQL = LEVEL_TOTALS_DEDUPLICATED_SQL
+STREAMING_DEDUP_LEVEL_TOTALS_SQL = batch_landing.LEVEL_TOTALS_DEDUPLICATED_SQL
