@@ -48,3 +48,14 @@ def with_position(df: DataFrame, order: Sequence[Column], partition_by: Sequence
     """
     window = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
     return df.withColumn("position", F.row_number().over(window).cast("bigint"))
+
+
+def sort_report(df: DataFrame, *order) -> DataFrame:
+    """Order a report whose size is bounded by construction, in one sorted partition.
+
+    Meant for results of at most one row per interval of a day and level (or
+    per level): the final aggregation stays parallel, and only its few rows
+    are moved to one task and sorted, which skips the sampling pass a global
+    sort would spend on them. Unbounded results use `orderBy`.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)

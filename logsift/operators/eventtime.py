@@ -56,37 +56,37 @@ def gap_sessions(
 
     `times` holds one row per distinct (keys, time_ms), with any measures.
     A session starts at a time whose gap to the previous time of the same key
-    exceeds `gap_ms`. Instead of ordering each key's times in one task, the
-    times are ordered per (key, bucket) of `bucket_ms`, and the hand-over
-    between buckets runs on one summary row per non-empty bucket. A key that
-    holds a large share of all rows is therefore split across many tasks.
+    exceeds `gap_ms`.
+
+    Instead of ordering each key's whole history in one task, rows are
+    partitioned by (key, bucket of `bucket_ms`) once: the ordering within a
+    bucket, the per-bucket summary and the join back all reuse that
+    partitioning. Only the hand-over between buckets runs per key, on one
+    summary row per non-empty bucket. A key holding a large share of all
+    rows is therefore spread over as many tasks as it has buckets.
     """
-    times = times.withColumn("_bucket", F.floor(F.col(time_ms) / F.lit(bucket_ms)))
+    bucket = F.floor(F.col(time_ms) / F.lit(bucket_ms))
+    rows = times.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
     in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(time_ms)
-    local = times.withColumn("_prev", F.lag(time_ms).over(in_bucket))
-
-    # One row per non-empty bucket with its last time, and the previous
-    # bucket's last time.
-    over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
-    summary = local.groupBy(*keys, "_bucket").agg(F.max(time_ms).alias("_last"))
-    summary = summary.withColumn("_prev_last", F.lag("_last").over(over_buckets))
-
-    # The first time of a bucket takes the last time of the previous bucket.
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    starts = local.join(summary.select(*keys, "_bucket", "_prev_last"), [*keys, "_bucket"]).withColumn(
-        "_start", F.when(prev.isNull() | (F.col(time_ms) - prev > gap_ms), F.col(time_ms))
+    prev = F.lag(time_ms).over(in_bucket)
+    # Starts found inside the bucket: a gap to the previous time of the bucket.
+    local = rows.withColumn("_local_start", F.when(F.col(time_ms) - prev > gap_ms, F.col(time_ms)))
+    local = local.withColumn(
+        "_latest_local", F.max("_local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
-
-    # Latest session start at or before each time: within the bucket, else
-    # carried over from the latest start of an earlier bucket.
-    starts = starts.withColumn(
-        "_local_start", F.max("_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+    summary = local.groupBy(*keys, "_bucket").agg(
+        F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"), F.max("_local_start").alias("_max_local")
+    )
+    over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_last").over(over_buckets)
+    summary = summary.withColumn(
+        "_first_start", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_ms), F.col("_first"))
     )
-    bucket_starts = starts.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_bucket_start"))
-    carried = bucket_starts.withColumn(
-        "_carried",
-        F.max("_bucket_start").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1)),
+    summary = summary.withColumn("_bucket_start", F.coalesce("_max_local", "_first_start"))
+    summary = summary.withColumn(
+        "_carried", F.max("_bucket_start").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
     )
-    out = starts.join(carried.select(*keys, "_bucket", "_carried"), [*keys, "_bucket"])
-    out = out.withColumn("session_ms", F.coalesce("_local_start", "_carried"))
-    return out.drop("_bucket", "_prev", "_prev_last", "_start", "_local_start", "_carried")
+    handover = summary.select(*keys, "_bucket", "_first_start", "_carried")
+    out = local.join(handover, [*keys, "_bucket"])
+    session = F.coalesce("_latest_local", "_first_start", "_carried")
+    return out.withColumn("session_ms", session).drop("_bucket", "_local_start", "_latest_local", "_first_start", "_carried")

@@ -22,6 +22,7 @@ RECORD_FIELDS = ("ts_text", "thread", "level", "logger", "message")
 # exact path.
 _SEP = "\u0000"
 _PACKED = "__packed"
+_PARTS = "__parts"
 
 
 def _pack(line: Column, anchored: str) -> Column:
@@ -29,19 +30,16 @@ def _pack(line: Column, anchored: str) -> Column:
     return F.regexp_replace(line, F.lit(anchored), F.lit(replacement))
 
 
-def _matched(line: Column, packed: Column, anchored: str) -> Column:
-    # A replaced line starts with NUL; an unmatched line is returned as is, so
-    # only a line that itself starts with NUL needs a second look.
-    return F.when(line.startswith(_SEP), line.rlike(anchored)).otherwise(packed.startswith(_SEP))
+def _parts(line: Column, packed: Column, anchored: str) -> Column:
+    """The captures as an array (index 1..5), or null when the line does not match.
 
-
-def _fields(line: Column, packed: Column, anchored: str) -> Column:
-    parts = F.split(packed, _SEP)
-    fast = F.struct(*[parts.getItem(i + 1).alias(name) for i, name in enumerate(RECORD_FIELDS)])
-    exact = F.struct(
-        *[F.regexp_extract(line, anchored, i + 1).alias(name) for i, name in enumerate(RECORD_FIELDS)]
-    )
-    return F.when(F.instr(line, _SEP) > 0, exact).otherwise(fast)
+    A replaced line starts with NUL; an unmatched line comes back unchanged,
+    so only a line that itself starts with NUL needs a second look, and only
+    a line containing NUL needs the captures extracted one by one.
+    """
+    matched = F.when(line.startswith(_SEP), line.rlike(anchored)).otherwise(packed.startswith(_SEP))
+    exact = F.array(*[F.regexp_extract(line, anchored, i) for i in range(len(RECORD_FIELDS) + 1)])
+    return F.when(matched, F.when(F.instr(line, _SEP) > 0, exact).otherwise(F.split(packed, _SEP)))
 
 
 def _check_groups(line_pattern: str) -> None:
@@ -72,9 +70,10 @@ def parse_log_records(lines: DataFrame, line_pattern: str = LINE_PATTERN, text_c
     line = F.col(text_col)
     cols = [F.col(c) for c in lines.columns]
     packed = lines.select(*cols, _pack(line, anchored).alias(_PACKED))
-    p = F.col(_PACKED)
-    record = F.when(_matched(line, p, anchored), F.array(_fields(line, p, anchored)))
-    return packed.select(*cols, F.inline(record))
+    split = packed.select(*cols, _parts(line, F.col(_PACKED), anchored).alias(_PARTS))
+    parts = F.col(_PARTS)
+    record = F.struct(*[parts[i + 1].alias(name) for i, name in enumerate(RECORD_FIELDS)])
+    return split.select(*cols, F.inline(F.when(parts.isNotNull(), F.array(record))))
 
 
 def malformed_lines(lines: DataFrame, line_pattern: str = LINE_PATTERN, text_col: str = "line") -> DataFrame:

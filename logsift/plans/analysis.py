@@ -25,7 +25,7 @@ from logsift.functions.patterns import (
     TIME_FORMAT,
 )
 from logsift.functions.text import all_matches
-from logsift.operators.aggregates import busiest_first, with_position
+from logsift.operators.aggregates import busiest_first, sort_report, with_position
 from logsift.operators.records import extract_pattern_matches, filter_level, filter_message_pattern
 from logsift.plans.reports import interval_counts, longest_match_by_level
 
@@ -52,9 +52,10 @@ def busiest_interval_per_level(records: DataFrame, pattern: str = SEARCH_PATTERN
         F.max(F.struct("n", "time_interval")).alias("_best"),
         F.count(F.lit(1)).alias("intervals"),
     )
-    return best.select(
+    out = best.select(
         "level", F.col("_best.time_interval").alias("time_interval"), F.col("_best.n").alias("n"), "intervals"
-    ).orderBy("level")
+    )
+    return sort_report(out, "level")
 
 
 def match_length_histogram(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
@@ -108,12 +109,13 @@ def error_share_by_interval(records: DataFrame, interval_seconds: int = INTERVAL
         F.count(F.lit(1)).alias("records"),
         F.sum((F.col("level") == "ERROR").cast("int")).cast("bigint").alias("errors"),
     )
-    return per.select(
+    out = per.select(
         interval_label(F.col("_start"), width).alias("time_interval"),
         "records",
         "errors",
         (F.col("errors") / F.col("records")).cast("double").alias("share"),
-    ).orderBy("time_interval")
+    )
+    return sort_report(out, "time_interval")
 
 
 def interval_level_pivot(records: DataFrame, pattern: str = SEARCH_PATTERN, levels: Sequence[str] = LEVELS) -> DataFrame:
@@ -125,21 +127,21 @@ def interval_level_pivot(records: DataFrame, pattern: str = SEARCH_PATTERN, leve
     wide = counts.groupBy("time_interval").pivot("level", list(levels)).agg(F.first("n"))
     cols = [F.coalesce(F.col(lv), F.lit(0)).cast("bigint").alias(lv.lower()) for lv in levels]
     total = sum((F.coalesce(F.col(lv), F.lit(0)) for lv in levels), F.lit(0)).cast("bigint")
-    return wide.select("time_interval", *cols, total.alias("total")).orderBy("time_interval")
+    return sort_report(wide.select("time_interval", *cols, total.alias("total")), "time_interval")
 
 
 def level_counts_rollup(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
     """Task 1 counts plus a subtotal per interval (null level) and a grand total."""
     counts = interval_counts(records, ("level",), pattern)
     rolled = counts.rollup("time_interval", "level").agg(F.sum("n").cast("bigint").alias("n"))
-    return rolled.orderBy(F.col("time_interval").asc_nulls_last(), F.col("level").asc_nulls_last())
+    return sort_report(rolled, F.col("time_interval").asc_nulls_last(), F.col("level").asc_nulls_last())
 
 
 def cumulative_counts_through_day(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
     """Task 1 counts with each level's running total through the day."""
     counts = interval_counts(records, ("level",), pattern)
     through = Window.partitionBy("level").orderBy("time_interval").rowsBetween(Window.unboundedPreceding, 0)
-    return counts.withColumn("running_n", F.sum("n").over(through).cast("bigint")).orderBy("time_interval", "level")
+    return sort_report(counts.withColumn("running_n", F.sum("n").over(through).cast("bigint")), "time_interval", "level")
 
 
 def error_burst_intervals(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -165,9 +167,8 @@ def distinct_threads_per_interval(records: DataFrame, interval_seconds: int = IN
     per = _starts(records, width).groupBy("_start").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("thread").alias("threads")
     )
-    return per.select(interval_label(F.col("_start"), width).alias("time_interval"), "records", "threads").orderBy(
-        "time_interval"
-    )
+    out = per.select(interval_label(F.col("_start"), width).alias("time_interval"), "records", "threads")
+    return sort_report(out, "time_interval")
 
 
 def interval_width_sweep(
@@ -207,7 +208,7 @@ def interval_width_sweep(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy("interval_seconds", "time_interval", "level")
+    return sort_report(out, "interval_seconds", "time_interval", "level")
 
 
 def busiest_intervals_by_host(with_host: DataFrame, level: str = REPORT_LEVEL, pattern: str = SEARCH_PATTERN) -> DataFrame:
@@ -225,11 +226,12 @@ def approx_distinct_threads_per_interval(
     per = _starts(records, width).groupBy("_start", "level").agg(
         F.approx_count_distinct("thread", rsd).alias("_est")
     )
-    return per.select(
+    out = per.select(
         interval_label(F.col("_start"), width).alias("time_interval"),
         "level",
         F.greatest(F.col("_est"), F.lit(1)).cast("bigint").alias("approx_threads"),
-    ).orderBy("time_interval", "level")
+    )
+    return sort_report(out, "time_interval", "level")
 
 
 def approx_match_length_quantiles(records: DataFrame, pattern: str = SEARCH_PATTERN, accuracy: int = 10_000) -> DataFrame:

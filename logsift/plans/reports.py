@@ -23,7 +23,7 @@ from logsift.functions.patterns import (
     TIME_FORMAT,
 )
 from logsift.functions.text import longest_match_length
-from logsift.operators.aggregates import busiest_first
+from logsift.operators.aggregates import busiest_first, sort_report
 from logsift.operators.records import filter_level, filter_message_pattern
 
 
@@ -58,7 +58,7 @@ def level_counts_by_interval(
     Columns `time_interval, level, n`, ordered by interval then level.
     """
     counts = interval_counts(records, ("level",), pattern, interval_seconds, time_format)
-    return counts.orderBy("time_interval", "level")
+    return sort_report(counts, "time_interval", "level")
 
 
 def busiest_intervals(
@@ -74,12 +74,12 @@ def busiest_intervals(
     rows. Ties put the later interval first. Columns `time_interval, n`.
     """
     counts = interval_counts(filter_level(records, level), (), pattern, interval_seconds, time_format)
-    return counts.orderBy(*busiest_first())
+    return sort_report(counts, *busiest_first())
 
 
 def level_totals(records: DataFrame) -> DataFrame:
     """Task 3: all records per level, with no search. Columns `level, n`."""
-    return records.groupBy("level").agg(F.count(F.lit(1)).alias("n")).orderBy("level")
+    return sort_report(records.groupBy("level").agg(F.count(F.lit(1)).alias("n")), "level")
 
 
 def longest_match_by_level(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
@@ -90,9 +90,5 @@ def longest_match_by_level(records: DataFrame, pattern: str = SEARCH_PATTERN) ->
     Columns `level, max_len`.
     """
     lengths = records.select("level", longest_match_length(F.col("message"), pattern).alias("_len"))
-    return (
-        lengths.where(F.col("_len").isNotNull())
-        .groupBy("level")
-        .agg(F.max("_len").cast("bigint").alias("max_len"))
-        .orderBy("level")
-    )
+    maxima = lengths.where(F.col("_len").isNotNull()).groupBy("level").agg(F.max("_len").cast("bigint").alias("max_len"))
+    return sort_report(maxima, "level")
