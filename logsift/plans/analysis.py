@@ -28,6 +28,7 @@ from logsift.functions.text import all_matches
 from logsift.operators.aggregates import busiest_first, sort_report, with_position
 from logsift.operators.records import extract_pattern_matches, filter_level, filter_message_pattern
 from logsift.plans.reports import interval_counts, longest_match_by_level
+from logsift.session import bounded_broadcast
 
 
 def counts_by_level_and(records: DataFrame, column: str) -> DataFrame:
@@ -85,10 +86,11 @@ def match_length_histogram(records: DataFrame, pattern: str = SEARCH_PATTERN) ->
 def longest_match_examples(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
     """The matched strings of each level's maximal length, with how often each occurs.
 
-    The per-level maxima are a table of at most one row per level; the join
-    with them is planned by adaptive execution from its measured size.
+    The per-level maxima hold one row per level; they are broadcast after a
+    row count confirms that, because a shuffle join on the level alone would
+    send every match of the dominant level to one task.
     """
-    longest = longest_match_by_level(records, pattern)
+    longest, _ = bounded_broadcast(longest_match_by_level(records, pattern))
     matches = extract_pattern_matches(records.select("level", "message"), pattern)
     hits = matches.join(longest, (matches.level == longest.level) & (matches.match_len == longest.max_len))
     return (
@@ -256,10 +258,11 @@ def frequent_loggers(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Loggers producing at least `share` of all records, with their counts.
 
     Counts are combined map-side per task, so the shuffle carries one row per
-    logger and task. The total is the sum of the per-logger counts, read as
-    a single number from that aggregated table.
+    logger and task. The per-logger table is checkpointed to the shared
+    folder, and the total is read from it as a single number, so the records
+    are parsed once.
     """
-    counts = records.groupBy("logger").agg(F.count(F.lit(1)).alias("approx_n")).persist()
+    counts = records.groupBy("logger").agg(F.count(F.lit(1)).alias("approx_n")).checkpoint()
     total = counts.agg(F.sum("approx_n")).first()[0] or 0
     return counts.where(F.col("approx_n") >= F.lit(share * total)).orderBy(F.col("approx_n").desc(), "logger")
 

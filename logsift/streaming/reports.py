@@ -23,12 +23,13 @@ from logsift.operators.records import filter_level, parse_log_records
 from logsift.plans.reports import interval_counts
 from logsift.session import fresh_dir
 from logsift.sources.tables import table_path
-from logsift.streaming.sinks import latest_result, run_until_caught_up
+from logsift.streaming.sinks import latest_per_key, latest_result, run_until_caught_up
 
 LEVEL_COUNTS_SCHEMA = "level string, n bigint"
 INTERVAL_LEVEL_COUNTS_SCHEMA = "time_interval string, level string, n bigint"
 INTERVAL_COUNTS_SCHEMA = "time_interval string, n bigint"
 MAX_LENGTHS_SCHEMA = "level string, max_len bigint"
+ARRIVAL_WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, level string, n bigint"
 
 
 def stream_log_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,6 +72,22 @@ def dedup_level_totals_stream(lines: DataFrame) -> DataFrame:
     return level_totals_stream(lines.dropDuplicates(list(LINE_KEY)))
 
 
+def arrival_window_counts_stream(lines: DataFrame, watermark: str = "2 hours", width: str = "5 minutes") -> DataFrame:
+    """Records per level in windows of landing time, with state kept for `watermark`.
+
+    Lines land roughly in `received_at` order, so a watermark on it lets the
+    state of closed windows be dropped while keeping every row; a row landing
+    more than `watermark` behind the newest one seen would be dropped.
+    """
+    window = F.window("received_at", width)
+    counts = parse_log_records(lines).withWatermark("received_at", watermark).groupBy(window, "level").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return counts.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "level", "n"
+    )
+
+
 def run_report_stream(
     spark: SparkSession,
     report: DataFrame,
@@ -125,6 +142,16 @@ def streaming_dedup_level_totals_job(spark: SparkSession, tables_dir: str) -> Da
     )
 
 
+def streaming_arrival_window_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival-time window counts over the landed lines read as a stream (update mode)."""
+    lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
+    result_dir = fresh_dir(spark, "arrival-windows-result")
+    checkpoint_dir = fresh_dir(spark, "arrival-windows-checkpoint")
+    run_until_caught_up(arrival_window_counts_stream(lines), result_dir, checkpoint_dir, "update")
+    current = latest_per_key(spark, result_dir, ARRIVAL_WINDOWS_SCHEMA, ["window_start", "level"])
+    return current.orderBy("window_start", "level")
+
+
 # ------------------------------------------------ reference SQL (batch results)
 
 STREAMING_LEVEL_TOTALS_SQL = batch_reports.LEVEL_TOTALS_SQL
@@ -133,3 +160,4 @@ STREAMING_BUSIEST_INTERVALS_SQL = batch_reports.BUSIEST_INTERVALS_SQL
 STREAMING_LONGEST_MATCH_SQL = batch_reports.LONGEST_MATCH_BY_LEVEL_SQL
 # Equal to the batch result when copies of a file line carry the same text.
 STREAMING_DEDUP_LEVEL_TOTALS_SQL = batch_landing.LEVEL_TOTALS_DEDUPLICATED_SQL
+STREAMING_ARRIVAL_WINDOW_COUNTS_SQL = batch_landing.ARRIVAL_WINDOW_COUNTS_SQL

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH_PREFIX = "epoch="
@@ -64,6 +65,20 @@ def all_results(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*epochs)
 
 
+def latest_per_key(spark: SparkSession, result_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """Update-mode results: for each key, its row from the newest epoch that holds it.
+
+    Each epoch of an update-mode report holds the current value of the keys
+    that changed in it, so the newest row per key is the current value.
+    """
+    epochs = committed_epochs(spark, result_dir)
+    if not epochs:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*epochs).withColumn("_epoch", F.col("_metadata.file_path"))
+    newest = Window.partitionBy(*keys).orderBy(F.col("_epoch").desc())
+    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "_epoch")
+
+
 def run_until_caught_up(
     frame: DataFrame,
     result_dir: str,

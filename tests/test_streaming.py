@@ -13,13 +13,15 @@ from logsift.operators.records import parse_log_records
 from logsift.plans.reports import level_totals
 from logsift.streaming import incremental
 from logsift.streaming.reports import (
+    ARRIVAL_WINDOWS_SCHEMA,
     INTERVAL_COUNTS_SCHEMA,
+    arrival_window_counts_stream,
     busiest_intervals_stream,
     dedup_level_totals_stream,
     run_report_stream,
     stream_log_lines,
 )
-from logsift.streaming.sinks import committed_epochs
+from logsift.streaming.sinks import committed_epochs, latest_per_key, run_until_caught_up
 
 SCHEMA = "file_id bigint, byte_offset bigint, line string, received_at timestamp"
 
@@ -96,3 +98,26 @@ def test_upsert_applies_each_batch_once(spark, scratch):
     got = sorted((str(r.day), r.level, r.n) for r in incremental.read_upserted_table(spark, target).collect())
     assert got == [("2024-03-04", "INFO", 5), ("2024-03-04", "WARN", 3), ("None", "INFO", 2)]
     assert level_totals(parse_log_records(first)).count() == 1
+
+
+def test_arrival_windows_across_micro_batches(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in range(3):
+        # Each file lands an hour after the previous one; windows span files.
+        rows = batch(spark, i * 100, 40).withColumn("received_at", F.col("received_at") + F.expr(f"INTERVAL {i} HOURS"))
+        rows.write.mode("append").parquet(landing)
+    lines = stream_log_lines(spark, landing, max_files_per_trigger=1)
+    result, checkpoint = f"{scratch}/result", f"{scratch}/checkpoint"
+    run_until_caught_up(arrival_window_counts_stream(lines), result, checkpoint, "update")
+    got = sorted(tuple(r) for r in latest_per_key(spark, result, ARRIVAL_WINDOWS_SCHEMA, ["window_start", "level"]).collect())
+    records = parse_log_records(spark.read.parquet(landing))
+    start = F.window("received_at", "5 minutes")
+    want = sorted(
+        tuple(r)
+        for r in records.groupBy(start, "level")
+        .count()
+        .select(F.col("window.start"), F.col("window.end"), "level", "count")
+        .collect()
+    )
+    assert got == want
+    assert len(committed_epochs(spark, result)) >= 3
