@@ -14,6 +14,8 @@ not applied again.
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,13 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 from logsift.jobs import landing as batch_landing
 from logsift.operators.files import attach_file_attributes
 from logsift.operators.records import parse_log_records
-from logsift.session import fresh_dir
+from logsift.session import fresh_dir, spread_for_parsing
 from logsift.sources.tables import read_log_files, read_log_lines
 from logsift.streaming.reports import LEVEL_COUNTS_SCHEMA, level_totals_stream, stream_log_lines
 from logsift.streaming.sinks import epoch_writer, latest_result, run_until_caught_up
 
 DAY_LEVEL_SCHEMA = "day date, level string, n bigint"
-BATCHES_SCHEMA = "batch_id string"
+BATCH_SEPARATOR = ".batch="
 VERSION_PREFIX = "version="
 
 
@@ -64,18 +66,21 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _versions(spark: SparkSession, target_dir: str) -> list[str]:
-    """Committed versions (data and batch list both written), oldest first."""
+def _versions(spark: SparkSession, target_dir: str) -> list[tuple[str, str]]:
+    """Committed versions as (path, batch id), oldest first.
+
+    A version folder is named after its sequence number and the batch it
+    applied, and counts once its `_SUCCESS` marker exists.
+    """
     jvm, root, fs = _fs(spark, target_dir)
     if not fs.exists(root):
         return []
     done = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "batches/_SUCCESS")
-            if fs.exists(marker):
-                done.append(status.getPath().toString())
+        if name.startswith(VERSION_PREFIX) and BATCH_SEPARATOR in name:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append((status.getPath().toString(), unquote(name.split(BATCH_SEPARATOR, 1)[1])))
     return sorted(done)
 
 
@@ -84,14 +89,12 @@ def read_upserted_table(spark: SparkSession, target_dir: str) -> DataFrame:
     versions = _versions(spark, target_dir)
     if not versions:
         return spark.createDataFrame([], DAY_LEVEL_SCHEMA)
-    return spark.read.schema(DAY_LEVEL_SCHEMA).parquet(f"{versions[-1]}/data")
+    return spark.read.schema(DAY_LEVEL_SCHEMA).parquet(versions[-1][0])
 
 
-def _applied_batches(spark: SparkSession, target_dir: str) -> DataFrame:
-    versions = _versions(spark, target_dir)
-    if not versions:
-        return spark.createDataFrame([], BATCHES_SCHEMA)
-    return spark.read.schema(BATCHES_SCHEMA).parquet(f"{versions[-1]}/batches")
+def applied_batches(spark: SparkSession, target_dir: str) -> list[str]:
+    """Ids of the batches merged into the table so far, in merge order."""
+    return [batch for _, batch in _versions(spark, target_dir)]
 
 
 def day_level_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -104,29 +107,28 @@ def day_level_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
 def merge_daily_level_totals(
     spark: SparkSession, target_dir: str, batch_lines: DataFrame, files: DataFrame, batch_id: str
 ) -> bool:
-    """Upsert one batch into the table at `target_dir`; returns False if it was applied before.
+    """Upsert one batch of lines into the table at `target_dir`; False if it was applied before."""
+    return merge_daily_counts(spark, target_dir, day_level_counts(batch_lines, files), batch_id)
+
+
+def merge_daily_counts(spark: SparkSession, target_dir: str, counts: DataFrame, batch_id: str) -> bool:
+    """Upsert one batch of (day, level, n) counts; returns False if it was applied before.
 
     Keys present get their count increased, new keys are inserted (a null day
-    is a key like any other). The merged table and the grown list of applied
-    batches are written as a new version; a version counts once both are
-    complete, so an interrupted merge changes nothing.
+    is a key like any other). The merged table is written as a new version
+    named after the batch; a version counts once its write completed, so an
+    interrupted merge changes nothing and a rerun of it starts over.
     """
-    applied = _applied_batches(spark, target_dir)
-    if applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+    versions = _versions(spark, target_dir)
+    if batch_id in {batch for _, batch in versions}:
         return False
+    # Adding the batch's counts to the current ones per key is an upsert:
+    # grouping treats null days as one key, as the merge requires.
     current = read_upserted_table(spark, target_dir)
-    counts = day_level_counts(batch_lines, files)
-    cur, new = current.alias("cur"), counts.alias("new")
-    key = F.col("cur.day").eqNullSafe(F.col("new.day")) & (F.col("cur.level") == F.col("new.level"))
-    merged = cur.join(new, key, "full_outer").select(
-        F.coalesce("cur.day", "new.day").alias("day"),
-        F.coalesce("cur.level", "new.level").alias("level"),
-        (F.coalesce("cur.n", F.lit(0)) + F.coalesce("new.n", F.lit(0))).cast("bigint").alias("n"),
-    )
-    version = f"{target_dir.rstrip('/')}/{VERSION_PREFIX}{len(_versions(spark, target_dir)):06d}"
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{version}/data")
-    batches = applied.unionByName(spark.createDataFrame([(batch_id,)], BATCHES_SCHEMA))
-    batches.coalesce(1).write.mode("overwrite").parquet(f"{version}/batches")
+    both = current.unionByName(counts.select("day", "level", F.col("n").cast("bigint").alias("n")))
+    merged = both.groupBy("day", "level").agg(F.sum("n").cast("bigint").alias("n"))
+    name = f"{VERSION_PREFIX}{len(versions):06d}{BATCH_SEPARATOR}{quote(batch_id, safe='')}"
+    merged.coalesce(1).write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{name}")
     return True
 
 
@@ -139,18 +141,20 @@ def upsert_daily_level_totals(spark: SparkSession, tables_dir: str, target_dir:
     """Merge the landed lines into a (day, level) table one landing day at a time, in order.
 
     The batches are the UTC calendar days of `received_at`; each is merged
-    once. Each batch reads only its day's rows, a range filter Parquet
-    applies to row-group statistics.
+    once. The lines are parsed in one pass into counts per (landing day,
+    file day, level), counted per file before the listing join; that small
+    table is checkpointed and each day's merge reads only its slice.
     """
     target = target_dir or fresh_dir(spark, "daily-level-totals")
-    lines = read_log_lines(spark, tables_dir)
-    files = read_log_files(spark, tables_dir)
-    days = [row[0] for row in lines.select(utc_day().alias("d")).distinct().orderBy("d").collect()]
+    lines = spread_for_parsing(read_log_lines(spark, tables_dir), "file_id", "byte_offset")
+    records = parse_log_records(lines).withColumn("_batch", utc_day())
+    per_file = records.groupBy("_batch", "file_id", "level").agg(F.count(F.lit(1)).alias("n"))
+    joined = attach_file_attributes(per_file, read_log_files(spark, tables_dir), ["day"])
+    per_batch = joined.groupBy("_batch", "day", "level").agg(F.sum("n").cast("bigint").alias("n")).checkpoint()
+    days = [row[0] for row in per_batch.select("_batch").distinct().orderBy("_batch").collect()]
     for day in days:
-        start = F.lit(f"{day.isoformat()} 00:00:00+00:00").cast("timestamp")
-        end = start + F.expr("INTERVAL 1 DAY")
-        batch = lines.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-        merge_daily_level_totals(spark, target, batch, files, day.isoformat())
+        counts = per_batch.where(F.col("_batch") == F.lit(day)).select("day", "level", "n")
+        merge_daily_counts(spark, target, counts, day.isoformat())
     return read_upserted_table(spark, target).orderBy(F.col("day").asc_nulls_first(), "level")
 
 
@@ -160,6 +164,5 @@ def upsert_daily_level_totals_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 
-
 # The upserted table ends equal to the per-day totals over the whole table.
 UPSERT_DAILY_LEVEL_TOTALS_SQL = batch_landing.LEVEL_TOTALS_BY_DAY_SQL
