@@ -200,7 +200,8 @@ ERROR_BURST_INTERVALS_SQL = (
     _RECORDS
     + f""",
 c AS (SELECT {_I300} AS time_interval, CAST(count(*) AS BIGINT) AS n FROM records WHERE level = 'ERROR' GROUP BY ALL),
-s AS (SELECT avg(n) AS m, stddev_pop(n) AS sd FROM c)
+t AS (SELECT CAST(count(*) AS DOUBLE) AS k, CAST(sum(n) AS DOUBLE) AS total, CAST(sum(n * n) AS DOUBLE) AS squares FROM c),
+s AS (SELECT total / k AS m, sqrt(greatest(squares / k - (total / k) * (total / k), 0.0)) AS sd FROM t)
 SELECT time_interval, n, (n - m) / sd AS z FROM c, s
 WHERE sd > 0 AND n > m + 3 * sd ORDER BY z DESC, time_interval DESC"""
 )

@@ -154,7 +154,14 @@ def error_burst_intervals(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """
     counts = interval_counts(filter_level(records, "ERROR"), (), ANY_MESSAGE_PATTERN)
     everywhere = Window.partitionBy()
-    stats = counts.withColumn("_m", F.avg("n").over(everywhere)).withColumn("_s", F.stddev_pop("n").over(everywhere))
+    # Mean and deviation from exact integer sums, so the figures do not depend
+    # on the order in which partial sums are combined.
+    k = F.count(F.lit(1)).over(everywhere).cast("double")
+    total = F.sum("n").over(everywhere).cast("double")
+    squares = F.sum(F.col("n") * F.col("n")).over(everywhere).cast("double")
+    stats = counts.withColumn("_m", total / k).withColumn(
+        "_s", F.sqrt(F.greatest(squares / k - (total / k) * (total / k), F.lit(0.0)))
+    )
     z = ((F.col("n") - F.col("_m")) / F.col("_s")).cast("double")
     return (
         stats.where((F.col("_s") > 0) & (F.col("n") > F.col("_m") + sigmas * F.col("_s")))
