@@ -71,9 +71,11 @@ def gap_sessions(
     prev = F.lag(time_ms).over(in_bucket)
     # Starts found inside the bucket: a gap to the previous time of the bucket.
     local = rows.withColumn("_local_start", F.when(F.col(time_ms) - prev > gap_ms, F.col(time_ms)))
+    # The ordered table feeds both the bucket summary and the join back, so it
+    # is checkpointed to the shared folder instead of being computed twice.
     local = local.withColumn(
         "_latest_local", F.max("_local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    ).checkpoint()
     summary = local.groupBy(*keys, "_bucket").agg(
         F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"), F.max("_local_start").alias("_max_local")
     )

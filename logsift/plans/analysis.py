@@ -26,8 +26,8 @@ from logsift.functions.patterns import (
 )
 from logsift.functions.text import all_matches
 from logsift.operators.aggregates import busiest_first, sort_report, with_position
-from logsift.operators.records import extract_pattern_matches, filter_level, filter_message_pattern
-from logsift.plans.reports import interval_counts, longest_match_by_level
+from logsift.operators.records import filter_level, filter_message_pattern
+from logsift.plans.reports import interval_counts
 from logsift.session import bounded_broadcast
 
 
@@ -86,17 +86,30 @@ def match_length_histogram(records: DataFrame, pattern: str = SEARCH_PATTERN) ->
 def longest_match_examples(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
     """The matched strings of each level's maximal length, with how often each occurs.
 
-    The per-level maxima hold one row per level; they are broadcast after a
-    row count confirms that, because a shuffle join on the level alone would
-    send every match of the dominant level to one task.
+    A level's longest matches are among the longest of their own records, so
+    one pass keeps only those per record and counts them per (level, text).
+    That table is checkpointed, its per-level maximum (one row per level,
+    broadcast after a row count confirms it) picks the rows to keep; a
+    shuffle join on the level alone would send a dominant level to one task.
     """
-    longest, _ = bounded_broadcast(longest_match_by_level(records, pattern))
-    matches = extract_pattern_matches(records.select("level", "message"), pattern)
-    hits = matches.join(longest, (matches.level == longest.level) & (matches.match_len == longest.max_len))
-    return (
-        hits.groupBy(matches.level, "match_text")
+    matches = all_matches(F.col("message"), pattern)
+    per_record = records.select("level", matches.alias("_m")).withColumn(
+        "_longest", F.array_max(F.transform("_m", lambda m: F.length(m)))
+    )
+    longest = per_record.where(F.col("_longest").isNotNull()).select(
+        "level",
+        F.col("_longest").cast("bigint").alias("match_len"),
+        F.explode(F.filter("_m", lambda m: F.length(m) == F.col("_longest"))).alias("match_text"),
+    )
+    candidates = (
+        longest.groupBy("level", "match_text")
         .agg(F.first("match_len").alias("match_len"), F.count(F.lit(1)).alias("occurrences"))
-        .orderBy("level", F.col("occurrences").desc(), "match_text")
+        .checkpoint()
+    )
+    maxima, _ = bounded_broadcast(candidates.groupBy("level").agg(F.max("match_len").alias("_max")))
+    kept = candidates.join(maxima, "level").where(F.col("match_len") == F.col("_max"))
+    return kept.select("level", "match_text", "match_len", "occurrences").orderBy(
+        "level", F.col("occurrences").desc(), "match_text"
     )
 
 
