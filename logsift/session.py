@@ -56,6 +56,11 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tupl
     return df, False
 
 
+# Scan split counts already planned in this application, by plan; the count
+# only steers whether to spread, so a stale entry costs speed, not results.
+_SCAN_SPLITS: dict[tuple[str, int], int] = {}
+
+
 def spread_for_parsing(lines: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan over all cores before CPU-heavy parsing, when needed.
 
@@ -68,7 +73,10 @@ def spread_for_parsing(lines: DataFrame, *keys: str) -> DataFrame:
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
     try:
-        splits = lines.rdd.getNumPartitions()
+        key = (spark.sparkContext.applicationId, lines.semanticHash())
+        if key not in _SCAN_SPLITS:
+            _SCAN_SPLITS[key] = lines.rdd.getNumPartitions()
+        splits = _SCAN_SPLITS[key]
     except Exception:
         return lines
     if splits >= cores:
