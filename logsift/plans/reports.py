@@ -23,7 +23,7 @@ from logsift.functions.patterns import (
     TIME_FORMAT,
 )
 from logsift.functions.text import longest_match_length
-from logsift.operators.aggregates import busiest_first, sort_report
+from logsift.operators.aggregates import busiest_first, count_by_key, max_by_key, sort_report
 from logsift.operators.records import filter_level, filter_message_pattern
 
 
@@ -43,7 +43,7 @@ def interval_counts(
     starts = hits.select(
         *keys, interval_start(clock_seconds(F.col("ts_text"), time_format), width).alias("_start")
     )
-    counts = starts.groupBy("_start", *keys).agg(F.count(F.lit(1)).alias("n"))
+    counts = count_by_key(starts, ["_start", *keys])
     return counts.select(interval_label(F.col("_start"), width).alias("time_interval"), *keys, "n")
 
 
@@ -79,7 +79,7 @@ def busiest_intervals(
 
 def level_totals(records: DataFrame) -> DataFrame:
     """Task 3: all records per level, with no search. Columns `level, n`."""
-    return sort_report(records.groupBy("level").agg(F.count(F.lit(1)).alias("n")), "level")
+    return sort_report(count_by_key(records, "level"), "level")
 
 
 def longest_match_by_level(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
@@ -90,5 +90,5 @@ def longest_match_by_level(records: DataFrame, pattern: str = SEARCH_PATTERN) ->
     Columns `level, max_len`.
     """
     lengths = records.select("level", longest_match_length(F.col("message"), pattern).alias("_len"))
-    maxima = lengths.where(F.col("_len").isNotNull()).groupBy("level").agg(F.max("_len").cast("bigint").alias("max_len"))
+    maxima = max_by_key(lengths.where(F.col("_len").isNotNull()), "level", "_len", alias="max_len")
     return sort_report(maxima, "level")
