@@ -30,14 +30,16 @@ DATED_LINE_PATTERN_RE2 = (
 SEARCH_PATTERN_RE2 = r"([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"
 
 
-def records_cte(pattern: str = LINE_PATTERN_RE2, source: str = "log_lines") -> str:
-    """`records` CTE body: well-formed rows of `source` with their five captures."""
+def records_cte(
+    pattern: str = LINE_PATTERN_RE2, source: str = "log_lines", keep: str = "file_id, byte_offset, line, received_at"
+) -> str:
+    """`records` CTE: well-formed rows of `source` (columns `keep`) with their five captures."""
     caps = ",\n    ".join(
         f"regexp_extract(line, '{pattern}', {i}) AS {name}"
         for i, name in enumerate(("ts_text", "thread", "level", "logger", "message"), start=1)
     )
     return f"""records AS (
-  SELECT file_id, byte_offset, line, received_at,
+  SELECT {keep},
     {caps}
   FROM {source}
   WHERE line IS NOT NULL AND regexp_full_match(line, '{pattern}')

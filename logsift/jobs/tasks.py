@@ -115,22 +115,32 @@ def reports_from_combined(
 def all_reports_single_pass(
     spark: SparkSession, tables_dir: str, output_dirs: dict[int, str] | None = None
 ) -> DataFrame:
-    """Parse once and write the four task reports to four new folders.
+    """Parse the landed lines once and write the four task reports to four new folders."""
+    dirs = output_dirs or {t: fresh_dir(spark, f"task-{t}") for t in TASKS}
+    for path in dirs.values():
+        refuse_existing(spark, path)
+    return write_all_reports(load_records(spark, tables_dir), dirs)
+
+
+def write_all_reports(records: DataFrame, output_dirs: dict[int, str]) -> DataFrame:
+    """Write the four task reports of `records` to their new folders, from one pass.
 
     The combined table is checkpointed to the shared folder, so the four
-    writes read it instead of re-reading the lines, and a lost executor does
-    not send them back to the raw logs. Fails before writing when any folder
-    exists. Returns `task, line_no, line` for every written line.
+    writes read it instead of the records, and a lost executor does not send
+    them back to the raw logs. Fails before writing when any folder exists.
+    Returns `task, line_no, line` for every written line.
     """
-    dirs = output_dirs or {t: fresh_dir(spark, f"task-{t}") for t in TASKS}
-    for path in dirs.values():
+    spark = records.sparkSession
+    for path in output_dirs.values():
         refuse_existing(spark, path)
-    combined = combined_report_table(load_records(spark, tables_dir)).checkpoint()
+    combined = combined_report_table(records).checkpoint()
     reports = reports_from_combined(combined)
     out = None
     for task, report in reports.items():
-        write_report(report, dirs[task])
-        lines = read_report_lines(spark, dirs[task]).select(F.lit(task).cast("int").alias("task"), "line_no", "line")
+        write_report(report, output_dirs[task])
+        lines = read_report_lines(spark, output_dirs[task]).select(
+            F.lit(task).cast("int").alias("task"), "line_no", "line"
+        )
         out = lines if out is None else out.unionByName(lines)
     return out
 
@@ -177,11 +187,12 @@ _R4_LINES = (
 )
 
 
-def _reports_cte() -> str:
+def _reports_cte(records: str | None = None) -> str:
+    """CTEs r1-r4 (the four reports) over a `records` CTE, by default the landed lines."""
     from logsift.jobs.sql import SEARCH_PATTERN_RE2, interval_sql, records_cte
 
     hit = f"regexp_matches(message, '{SEARCH_PATTERN_RE2}')"
-    return f"""WITH {records_cte()},
+    return f"""WITH {records or records_cte()},
 r1 AS (SELECT {interval_sql(300)} AS time_interval, level, count(*) AS n FROM records WHERE {hit} GROUP BY ALL),
 r2 AS (SELECT {interval_sql(300)} AS time_interval, count(*) AS n FROM records WHERE level = 'ERROR' AND {hit} GROUP BY ALL),
 r3 AS (SELECT level, count(*) AS n FROM records GROUP BY level),
@@ -191,14 +202,19 @@ r4 AS (SELECT level, max(length(m)) AS max_len
 
 RUN_REPORT_TASK_SQL = _reports_cte() + f"\nSELECT CAST(line_no AS BIGINT) AS line_no, line FROM ({_R1_LINES})"
 
-ALL_REPORTS_SINGLE_PASS_SQL = (
-    _reports_cte()
-    + "\n"
-    + "\nUNION ALL\n".join(
-        f"SELECT CAST({t} AS INT) AS task, CAST(line_no AS BIGINT) AS line_no, line FROM ({q})"
-        for t, q in ((1, _R1_LINES), (2, _R2_LINES), (3, _R3_LINES), (4, _R4_LINES))
+def all_reports_sql(records: str | None = None) -> str:
+    """The four written reports as `task, line_no, line`, over a `records` CTE."""
+    return (
+        _reports_cte(records)
+        + "\n"
+        + "\nUNION ALL\n".join(
+            f"SELECT CAST({t} AS INT) AS task, CAST(line_no AS BIGINT) AS line_no, line FROM ({q})"
+            for t, q in ((1, _R1_LINES), (2, _R2_LINES), (3, _R3_LINES), (4, _R4_LINES))
+        )
     )
-)
+
+
+ALL_REPORTS_SINGLE_PASS_SQL = all_reports_sql()
 
 
 def _records_table_sql() -> str:
