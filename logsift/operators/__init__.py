@@ -1,0 +1 @@
+"""Table operators: parsing, filters, labels, matches, aggregations, dedup, listing joins, event time."""

@@ -1,0 +1 @@
+"""Composed plans: the four reports, further analyses and mining."""

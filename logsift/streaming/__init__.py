@@ -1,0 +1 @@
+"""Structured Streaming versions of the reports, incremental totals and upserts."""
