@@ -13,7 +13,7 @@ from logsift.operators.aggregates import busiest_first
 from logsift.operators.files import attach_file_attributes
 from logsift.operators.records import parse_log_records
 from logsift.plans.reports import busiest_intervals, level_counts_by_interval, level_totals, longest_match_by_level
-from logsift.session import fresh_dir, path_exists, spread_for_parsing
+from logsift.session import cut_lineage, fresh_dir, path_exists, spread_for_parsing
 from logsift.sources.report_files import read_report_lines, refuse_existing, write_report
 from logsift.sources.tables import read_log_files, table_path
 from logsift.sources.text import scan_log_lines
@@ -133,7 +133,7 @@ def write_all_reports(records: DataFrame, output_dirs: dict[int, str]) -> DataFr
     spark = records.sparkSession
     for path in output_dirs.values():
         refuse_existing(spark, path)
-    combined = combined_report_table(records).checkpoint()
+    combined = cut_lineage(combined_report_table(records))
     reports = reports_from_combined(combined)
     out = None
     for task, report in reports.items():

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.clock import clock_millis, valid_clock
+from logsift.session import cut_lineage
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -73,9 +74,11 @@ def gap_sessions(
     local = rows.withColumn("_local_start", F.when(F.col(time_ms) - prev > gap_ms, F.col(time_ms)))
     # The ordered table feeds both the bucket summary and the join back, so it
     # is checkpointed to the shared folder instead of being computed twice.
-    local = local.withColumn(
-        "_latest_local", F.max("_local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-    ).checkpoint()
+    local = cut_lineage(
+        local.withColumn(
+            "_latest_local", F.max("_local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
+        )
+    )
     summary = local.groupBy(*keys, "_bucket").agg(
         F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"), F.max("_local_start").alias("_max_local")
     )

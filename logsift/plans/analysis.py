@@ -28,7 +28,7 @@ from logsift.functions.text import all_matches
 from logsift.operators.aggregates import busiest_first, sort_report, with_position
 from logsift.operators.records import filter_level, filter_message_pattern
 from logsift.plans.reports import interval_counts
-from logsift.session import bounded_broadcast
+from logsift.session import bounded_broadcast, cut_lineage
 
 
 def counts_by_level_and(records: DataFrame, column: str) -> DataFrame:
@@ -101,10 +101,10 @@ def longest_match_examples(records: DataFrame, pattern: str = SEARCH_PATTERN) ->
         F.col("_longest").cast("bigint").alias("match_len"),
         F.explode(F.filter("_m", lambda m: F.length(m) == F.col("_longest"))).alias("match_text"),
     )
-    candidates = (
-        longest.groupBy("level", "match_text")
-        .agg(F.first("match_len").alias("match_len"), F.count(F.lit(1)).alias("occurrences"))
-        .checkpoint()
+    candidates = cut_lineage(
+        longest.groupBy("level", "match_text").agg(
+            F.first("match_len").alias("match_len"), F.count(F.lit(1)).alias("occurrences")
+        )
     )
     maxima, _ = bounded_broadcast(candidates.groupBy("level").agg(F.max("match_len").alias("_max")))
     kept = candidates.join(maxima, "level").where(F.col("match_len") == F.col("_max"))
@@ -282,7 +282,7 @@ def frequent_loggers(records: DataFrame, share: float = 0.01) -> DataFrame:
     folder, and the total is read from it as a single number, so the records
     are parsed once.
     """
-    counts = records.groupBy("logger").agg(F.count(F.lit(1)).alias("approx_n")).checkpoint()
+    counts = cut_lineage(records.groupBy("logger").agg(F.count(F.lit(1)).alias("approx_n")))
     total = counts.agg(F.sum("approx_n")).first()[0] or 0
     return counts.where(F.col("approx_n") >= F.lit(share * total)).orderBy(F.col("approx_n").desc(), "logger")
 

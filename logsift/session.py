@@ -23,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if folder:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
         return folder.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
@@ -31,6 +33,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` into the shared folder (eager), so later steps read it back.
+
+    Used where one intermediate feeds several steps or rounds: it is computed
+    once, and a lost executor recovers it from the shared folder instead of
+    recomputing it from the raw logs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"

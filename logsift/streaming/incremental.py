@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logsift.jobs import landing as batch_landing
 from logsift.operators.files import attach_file_attributes
 from logsift.operators.records import parse_log_records
-from logsift.session import fresh_dir, spread_for_parsing
+from logsift.session import cut_lineage, fresh_dir, spread_for_parsing
 from logsift.sources.tables import read_log_files, read_log_lines
 from logsift.streaming.reports import LEVEL_COUNTS_SCHEMA, level_totals_stream, stream_log_lines
 from logsift.streaming.sinks import epoch_writer, latest_result, run_until_caught_up
@@ -150,7 +150,7 @@ def upsert_daily_level_totals(spark: SparkSession, tables_dir: str, target_dir:
     records = parse_log_records(lines).withColumn("_batch", utc_day())
     per_file = records.groupBy("_batch", "file_id", "level").agg(F.count(F.lit(1)).alias("n"))
     joined = attach_file_attributes(per_file, read_log_files(spark, tables_dir), ["day"])
-    per_batch = joined.groupBy("_batch", "day", "level").agg(F.sum("n").cast("bigint").alias("n")).checkpoint()
+    per_batch = cut_lineage(joined.groupBy("_batch", "day", "level").agg(F.sum("n").cast("bigint").alias("n")))
     days = [row[0] for row in per_batch.select("_batch").distinct().orderBy("_batch").collect()]
     for day in days:
         counts = per_batch.where(F.col("_batch") == F.lit(day)).select("day", "level", "n")
