@@ -8,7 +8,8 @@ every epoch is written exactly once in effect. A folder counts only once its
 previous result in place.
 
 Complete-mode reports (the whole current table each batch) are read from the
-latest epoch; append-mode reports are the union of all epochs.
+latest epoch; update-mode reports take each key's row from the newest epoch
+that holds it.
 """
 
 from __future__ import annotations
@@ -57,14 +58,6 @@ def latest_result(spark: SparkSession, result_dir: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(epochs[-1])
 
 
-def all_results(spark: SparkSession, result_dir: str, schema: str) -> DataFrame:
-    """The union of every committed epoch (append-mode reports)."""
-    epochs = committed_epochs(spark, result_dir)
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*epochs)
-
-
 def latest_per_key(spark: SparkSession, result_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """Update-mode results: for each key, its row from the newest epoch that holds it.
 

@@ -97,6 +97,7 @@ def test_upsert_applies_each_batch_once(spark, scratch):
     assert incremental.merge_daily_level_totals(spark, target, unlisted, files, "b3")
     got = sorted((str(r.day), r.level, r.n) for r in incremental.read_upserted_table(spark, target).collect())
     assert got == [("2024-03-04", "INFO", 5), ("2024-03-04", "WARN", 3), ("None", "INFO", 2)]
+    assert incremental.applied_batches(spark, target) == ["b1", "b2", "b3"]
     assert level_totals(parse_log_records(first)).count() == 1
 
 
