@@ -121,3 +121,14 @@ def test_records_table_reruns_reports(spark, scratch):
         assert report(table).collect() == report(records).collect()
     with pytest.raises(FileExistsError):
         tasks.write_parsed_records_table(spark, tables_dir(SCALE), path)
+
+
+def test_records_table_prunes_days(spark, scratch):
+    import datetime as dt
+
+    path = f"{scratch}/records"
+    tasks.write_parsed_records_table(spark, tables_dir(SCALE), path)
+    one_day = tasks.read_parsed_records_table(spark, path).where(F.col("day") == F.lit(dt.date(2024, 3, 5)))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan and "2024-03-05" in plan
+    assert one_day.select("day").distinct().collect() == [(dt.date(2024, 3, 5),)]
