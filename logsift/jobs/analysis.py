@@ -28,6 +28,11 @@ def top_busiest_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return plans.top_busiest_intervals(load_records(spark, tables_dir), 10)
 
 
+def busiest_intervals_all_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 2 for all levels at once, ranked within each level."""
+    return plans.busiest_intervals_all_levels(load_records(spark, tables_dir))
+
+
 def busiest_interval_per_level_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per level, its busiest interval of pattern-bearing records."""
     return plans.busiest_interval_per_level(load_records(spark, tables_dir))
@@ -134,6 +139,14 @@ FROM (SELECT {_I300} AS time_interval, CAST(count(*) AS BIGINT) AS n FROM record
 ORDER BY position LIMIT 10"""
 )
 
+BUSIEST_INTERVALS_ALL_LEVELS_SQL = (
+    _R1
+    + """
+SELECT level, time_interval, n,
+  CAST(row_number() OVER (PARTITION BY level ORDER BY n DESC, time_interval DESC) AS BIGINT) AS position
+FROM r1 ORDER BY level, position"""
+)
+
 BUSIEST_INTERVAL_PER_LEVEL_SQL = (
     _R1
     + """

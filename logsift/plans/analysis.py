@@ -46,6 +46,17 @@ def top_busiest_intervals(
     return ranked.where(F.col("position") <= k).select("position", "time_interval", "n").orderBy("position")
 
 
+def busiest_intervals_all_levels(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
+    """Task 2 for every level in one pass: each level's intervals busiest first, with positions.
+
+    The ranking window is partitioned by level over the interval counts, at
+    most one row per interval of a day per level.
+    """
+    counts = interval_counts(records, ("level",), pattern)
+    ranked = with_position(counts, busiest_first(), partition_by=["level"])
+    return sort_report(ranked.select("level", "time_interval", "n", "position"), "level", "position")
+
+
 def busiest_interval_per_level(records: DataFrame, pattern: str = SEARCH_PATTERN) -> DataFrame:
     """Per level, the interval with the most pattern-bearing records (later label wins ties)."""
     counts = interval_counts(records, ("level",), pattern)

@@ -140,3 +140,10 @@ def test_sample_is_reproducible_and_within_bounds(spark):
         kept[row.level] = kept.get(row.level, 0) + 1
     for level, n in per_level.items():
         assert abs(kept.get(level, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_all_levels_ranking_equals_task_two_per_level(records):
+    ranked = analysis.busiest_intervals_all_levels(records)
+    for level in ("DEBUG", "ERROR", "INFO", "WARN"):
+        mine = [(r.time_interval, r.n) for r in ranked.where(F.col("level") == level).orderBy("position").collect()]
+        assert mine == [tuple(r) for r in busiest_intervals(records, level=level).collect()]
