@@ -252,12 +252,18 @@ def busiest_intervals_by_host(with_host: DataFrame, level: str = REPORT_LEVEL, p
 
 
 def approx_distinct_threads_per_interval(
-    records: DataFrame, interval_seconds: int = INTERVAL_SECONDS, rsd: float = 0.01
+    records: DataFrame, interval_seconds: int = INTERVAL_SECONDS, lg_config_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct threads per (interval, level), from mergeable sketches."""
+    """Estimated distinct threads per (interval, level), from mergeable HLL sketches.
+
+    With `lg_config_k` 14 the relative standard error is about 0.8% for large
+    groups; small groups stay in the sketch's exact list mode. Partial
+    sketches are merged after the shuffle, so a busy interval never sends its
+    thread names to one task.
+    """
     width = check_width(interval_seconds)
     per = _starts(records, width).groupBy("_start", "level").agg(
-        F.approx_count_distinct("thread", rsd).alias("_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("thread", lg_config_k)).alias("_est")
     )
     out = per.select(
         interval_label(F.col("_start"), width).alias("time_interval"),
