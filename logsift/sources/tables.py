@@ -12,7 +12,9 @@ A tables folder holds one Parquet dataset per table, named `<table>.parquet`:
   (`report_id, part_name, line_no, line`).
 
 Readers return lazy scans; Catalyst prunes unused columns and pushes filters
-into the Parquet reader.
+into the Parquet reader. The documented schemas are passed to the reader, so
+no file footer is opened to infer them before the query runs; pass
+`schema=None` to infer instead (for tables with extra columns).
 """
 
 from __future__ import annotations
@@ -20,12 +22,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Column names and types of the landed tables.
+SCHEMAS = {
+    "log_lines": "file_id bigint, byte_offset bigint, line string, received_at timestamp",
+    "log_files": "file_id bigint, path string, host string, day date, size_bytes bigint, modified_at timestamp",
+    "saved_reports": (
+        "report_id bigint, task int, level string, interval_seconds int, output_path string, "
+        "written_at timestamp, written_by string"
+    ),
+    "saved_report_lines": "report_id bigint, part_name string, line_no bigint, line string",
+}
+_INFER = object()
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema=_INFER) -> DataFrame:
+    """A landed table; its documented schema is used unless `schema` says otherwise."""
+    declared = SCHEMAS.get(name) if schema is _INFER else schema
+    reader = spark.read.schema(declared) if declared else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
