@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,9 +137,13 @@ def write_all_reports(records: DataFrame, output_dirs: dict[int, str]) -> DataFr
         refuse_existing(spark, path)
     combined = cut_lineage(combined_report_table(records))
     reports = reports_from_combined(combined)
+    # The four writes only read the small checkpointed table; they are
+    # submitted together so their short jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        for done in [pool.submit(write_report, report, output_dirs[task]) for task, report in reports.items()]:
+            done.result()
     out = None
-    for task, report in reports.items():
-        write_report(report, output_dirs[task])
+    for task in reports:
         lines = read_report_lines(spark, output_dirs[task]).select(
             F.lit(task).cast("int").alias("task"), "line_no", "line"
         )
