@@ -116,10 +116,10 @@ def sample_records_by_level_job(spark: SparkSession, tables_dir: str) -> DataFra
 _RECORDS = "WITH " + records_cte()
 _HITS = f"regexp_matches(message, '{SEARCH_PATTERN_RE2}')"
 _I300 = interval_sql(300)
-_R1 = (
+_TASK1 = (
     _RECORDS
     + f""",
-r1 AS (SELECT {_I300} AS time_interval, level, CAST(count(*) AS BIGINT) AS n FROM records WHERE {_HITS} GROUP BY ALL)"""
+task1 AS (SELECT {_I300} AS time_interval, level, CAST(count(*) AS BIGINT) AS n FROM records WHERE {_HITS} GROUP BY ALL)"""
 )
 
 THREAD_COUNTS_BY_LEVEL_SQL = (
@@ -140,18 +140,18 @@ ORDER BY position LIMIT 10"""
 )
 
 BUSIEST_INTERVALS_ALL_LEVELS_SQL = (
-    _R1
+    _TASK1
     + """
 SELECT level, time_interval, n,
   CAST(row_number() OVER (PARTITION BY level ORDER BY n DESC, time_interval DESC) AS BIGINT) AS position
-FROM r1 ORDER BY level, position"""
+FROM task1 ORDER BY level, position"""
 )
 
 BUSIEST_INTERVAL_PER_LEVEL_SQL = (
-    _R1
+    _TASK1
     + """
 SELECT level, arg_max(time_interval, (n, time_interval)) AS time_interval, max(n) AS n, CAST(count(*) AS BIGINT) AS intervals
-FROM r1 GROUP BY level ORDER BY level"""
+FROM task1 GROUP BY level ORDER BY level"""
 )
 
 MATCH_LENGTH_HISTOGRAM_SQL = (
@@ -183,7 +183,7 @@ FROM records GROUP BY ALL ORDER BY time_interval"""
 )
 
 INTERVAL_LEVEL_PIVOT_SQL = (
-    _R1
+    _TASK1
     + """
 SELECT time_interval,
   CAST(coalesce(sum(n) FILTER (WHERE level = 'DEBUG'), 0) AS BIGINT) AS debug,
@@ -191,22 +191,22 @@ SELECT time_interval,
   CAST(coalesce(sum(n) FILTER (WHERE level = 'INFO'), 0) AS BIGINT) AS info,
   CAST(coalesce(sum(n) FILTER (WHERE level = 'WARN'), 0) AS BIGINT) AS warn,
   CAST(sum(n) AS BIGINT) AS total
-FROM r1 GROUP BY time_interval ORDER BY time_interval"""
+FROM task1 GROUP BY time_interval ORDER BY time_interval"""
 )
 
 LEVEL_COUNTS_ROLLUP_SQL = (
-    _R1
+    _TASK1
     + """
-SELECT time_interval, level, CAST(sum(n) AS BIGINT) AS n FROM r1
+SELECT time_interval, level, CAST(sum(n) AS BIGINT) AS n FROM task1
 GROUP BY ROLLUP (time_interval, level) ORDER BY time_interval NULLS LAST, level NULLS LAST"""
 )
 
 CUMULATIVE_COUNTS_THROUGH_DAY_SQL = (
-    _R1
+    _TASK1
     + """
 SELECT time_interval, level, n,
   CAST(sum(n) OVER (PARTITION BY level ORDER BY time_interval ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_n
-FROM r1 ORDER BY time_interval, level"""
+FROM task1 ORDER BY time_interval, level"""
 )
 
 ERROR_BURST_INTERVALS_SQL = (

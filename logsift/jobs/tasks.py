@@ -102,16 +102,16 @@ def reports_from_combined(
     """The four task reports derived from `combined_report_table`."""
     label = interval_label(F.col("_start"), interval_seconds).alias("time_interval")
     hits = combined.where(F.col("hits") > 0)
-    r1 = hits.select(label, "level", F.col("hits").alias("n")).orderBy("time_interval", "level")
-    r2 = hits.where(F.col("level") == level).select(label, F.col("hits").alias("n")).orderBy(*busiest_first())
-    r3 = combined.groupBy("level").agg(F.sum("records").cast("bigint").alias("n")).orderBy("level")
-    r4 = (
+    task1 = hits.select(label, "level", F.col("hits").alias("n")).orderBy("time_interval", "level")
+    task2 = hits.where(F.col("level") == level).select(label, F.col("hits").alias("n")).orderBy(*busiest_first())
+    task3 = combined.groupBy("level").agg(F.sum("records").cast("bigint").alias("n")).orderBy("level")
+    task4 = (
         combined.where(F.col("max_len").isNotNull())
         .groupBy("level")
         .agg(F.max("max_len").cast("bigint").alias("max_len"))
         .orderBy("level")
     )
-    return {1: r1, 2: r2, 3: r3, 4: r4}
+    return {1: task1, 2: task2, 3: task3, 4: task4}
 
 
 def all_reports_single_pass(
@@ -183,30 +183,30 @@ def write_parsed_records_table_job(spark: SparkSession, tables_dir: str) -> Data
 
 # ---------------------------------------------------------------- reference SQL
 
-_R1_LINES = """SELECT row_number() OVER (ORDER BY time_interval, level) AS line_no,
-  time_interval || ',' || level || ',' || CAST(n AS VARCHAR) AS line FROM r1"""
-_R2_LINES = """SELECT row_number() OVER (ORDER BY n DESC, time_interval DESC) AS line_no,
-  time_interval || ',' || CAST(n AS VARCHAR) AS line FROM r2"""
-_R3_LINES = "SELECT row_number() OVER (ORDER BY level) AS line_no, level || ',' || CAST(n AS VARCHAR) AS line FROM r3"
-_R4_LINES = (
-    "SELECT row_number() OVER (ORDER BY level) AS line_no, level || ',' || CAST(max_len AS VARCHAR) AS line FROM r4"
+_TASK1_LINES = """SELECT row_number() OVER (ORDER BY time_interval, level) AS line_no,
+  time_interval || ',' || level || ',' || CAST(n AS VARCHAR) AS line FROM task1"""
+_TASK2_LINES = """SELECT row_number() OVER (ORDER BY n DESC, time_interval DESC) AS line_no,
+  time_interval || ',' || CAST(n AS VARCHAR) AS line FROM task2"""
+_TASK3_LINES = "SELECT row_number() OVER (ORDER BY level) AS line_no, level || ',' || CAST(n AS VARCHAR) AS line FROM task3"
+_TASK4_LINES = (
+    "SELECT row_number() OVER (ORDER BY level) AS line_no, level || ',' || CAST(max_len AS VARCHAR) AS line FROM task4"
 )
 
 
 def _reports_cte(records: str | None = None) -> str:
-    """CTEs r1-r4 (the four reports) over a `records` CTE, by default the landed lines."""
+    """CTEs task1-task4 (the four reports) over a `records` CTE, by default the landed lines."""
     from logsift.jobs.sql import SEARCH_PATTERN_RE2, interval_sql, records_cte
 
     hit = f"regexp_matches(message, '{SEARCH_PATTERN_RE2}')"
     return f"""WITH {records or records_cte()},
-r1 AS (SELECT {interval_sql(300)} AS time_interval, level, count(*) AS n FROM records WHERE {hit} GROUP BY ALL),
-r2 AS (SELECT {interval_sql(300)} AS time_interval, count(*) AS n FROM records WHERE level = 'ERROR' AND {hit} GROUP BY ALL),
-r3 AS (SELECT level, count(*) AS n FROM records GROUP BY level),
-r4 AS (SELECT level, max(length(m)) AS max_len
+task1 AS (SELECT {interval_sql(300)} AS time_interval, level, count(*) AS n FROM records WHERE {hit} GROUP BY ALL),
+task2 AS (SELECT {interval_sql(300)} AS time_interval, count(*) AS n FROM records WHERE level = 'ERROR' AND {hit} GROUP BY ALL),
+task3 AS (SELECT level, count(*) AS n FROM records GROUP BY level),
+task4 AS (SELECT level, max(length(m)) AS max_len
        FROM (SELECT level, unnest(regexp_extract_all(message, '{SEARCH_PATTERN_RE2}', 0)) AS m FROM records) GROUP BY level)"""
 
 
-RUN_REPORT_TASK_SQL = _reports_cte() + f"\nSELECT CAST(line_no AS BIGINT) AS line_no, line FROM ({_R1_LINES})"
+RUN_REPORT_TASK_SQL = _reports_cte() + f"\nSELECT CAST(line_no AS BIGINT) AS line_no, line FROM ({_TASK1_LINES})"
 
 def all_reports_sql(records: str | None = None) -> str:
     """The four written reports as `task, line_no, line`, over a `records` CTE."""
@@ -215,7 +215,7 @@ def all_reports_sql(records: str | None = None) -> str:
         + "\n"
         + "\nUNION ALL\n".join(
             f"SELECT CAST({t} AS INT) AS task, CAST(line_no AS BIGINT) AS line_no, line FROM ({q})"
-            for t, q in ((1, _R1_LINES), (2, _R2_LINES), (3, _R3_LINES), (4, _R4_LINES))
+            for t, q in ((1, _TASK1_LINES), (2, _TASK2_LINES), (3, _TASK3_LINES), (4, _TASK4_LINES))
         )
     )
 

@@ -38,9 +38,9 @@ def test_parsed_plus_malformed_is_everything(spark):
 
 def test_busiest_equals_task_one_for_that_level(records):
     for level in ("ERROR", "WARN"):
-        r1 = level_counts_by_interval(records).where(F.col("level") == level).select("time_interval", "n")
-        r2 = busiest_intervals(records, level=level)
-        assert sorted(r1.collect()) == sorted(r2.collect())
+        task1 = level_counts_by_interval(records).where(F.col("level") == level).select("time_interval", "n")
+        task2 = busiest_intervals(records, level=level)
+        assert sorted(task1.collect()) == sorted(task2.collect())
 
 
 def test_task_one_total_does_not_depend_on_width(records):
@@ -68,10 +68,10 @@ def test_empty_input_gives_empty_reports(spark):
 
 
 def test_reports_come_out_in_their_order(records):
-    r2 = [(r.n, r.time_interval) for r in busiest_intervals(records).collect()]
-    assert r2 == sorted(r2, key=lambda x: (-x[0], tuple(-ord(c) for c in x[1])))
-    r1 = [(r.time_interval, r.level) for r in level_counts_by_interval(records).collect()]
-    assert r1 == sorted(r1)
+    task2 = [(r.n, r.time_interval) for r in busiest_intervals(records).collect()]
+    assert task2 == sorted(task2, key=lambda x: (-x[0], tuple(-ord(c) for c in x[1])))
+    task1 = [(r.time_interval, r.level) for r in level_counts_by_interval(records).collect()]
+    assert task1 == sorted(task1)
 
 
 def test_histogram_maximum_is_the_longest_match(records):

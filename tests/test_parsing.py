@@ -127,8 +127,8 @@ def test_malformed_is_the_complement(spark):
 
 def test_reports_in_order(zoned):
     records = parse_log_records(lines_df(zoned, corpus()))
-    r1 = [tuple(r) for r in level_counts_by_interval(records).collect()]
-    assert r1 == [
+    task1 = [tuple(r) for r in level_counts_by_interval(records).collect()]
+    assert task1 == [
         ("02:00:00 - 02:04:59", "WARN", 1),
         ("10:00:00 - 10:04:59", "ERROR", 2),
         ("10:00:00 - 10:04:59", "INFO", 2),
@@ -136,12 +136,12 @@ def test_reports_in_order(zoned):
         ("10:15:00 - 10:19:59", "ERROR", 1),
         ("23:55:00 - 23:59:59", "WARN", 1),
     ]
-    r2 = [tuple(r) for r in busiest_intervals(records).collect()]
-    assert r2 == [("10:00:00 - 10:04:59", 2), ("10:15:00 - 10:19:59", 1), ("10:05:00 - 10:09:59", 1)]
-    r3 = [tuple(r) for r in level_totals(records).collect()]
-    assert r3 == [("DEBUG", 1), ("ERROR", 5), ("INFO", 3), ("WARN", 2)]
-    r4 = [tuple(r) for r in longest_match_by_level(records).collect()]
-    assert r4 == [("ERROR", 36), ("INFO", 45), ("WARN", 18)]
+    task2 = [tuple(r) for r in busiest_intervals(records).collect()]
+    assert task2 == [("10:00:00 - 10:04:59", 2), ("10:15:00 - 10:19:59", 1), ("10:05:00 - 10:09:59", 1)]
+    task3 = [tuple(r) for r in level_totals(records).collect()]
+    assert task3 == [("DEBUG", 1), ("ERROR", 5), ("INFO", 3), ("WARN", 2)]
+    task4 = [tuple(r) for r in longest_match_by_level(records).collect()]
+    assert task4 == [("ERROR", 36), ("INFO", 45), ("WARN", 18)]
 
 
 def test_match_lengths_are_leftmost_greedy(spark):
