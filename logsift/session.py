@@ -79,9 +79,11 @@ def spread_for_parsing(lines: DataFrame, *keys: str) -> DataFrame:
 
     A few large Parquet row groups give fewer scan splits than there are
     cores, and then one task would run every regular expression. Only then
-    are rows hash-partitioned on `keys` (deterministic, so a lost task is
-    recomputed with the same rows). Large inputs already have enough splits
-    and skip the exchange.
+    are rows redistributed: hash-partitioned on `keys` when the rows carry a
+    unique key (such as file and byte offset), else round-robin, since one
+    repeated line (blank lines, say) must not land in one task. Both are
+    deterministic, so a lost task is recomputed with the same rows. Large
+    inputs already have enough splits and skip the exchange.
     """
     spark = lines.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -94,5 +96,6 @@ def spread_for_parsing(lines: DataFrame, *keys: str) -> DataFrame:
         return lines
     if splits >= cores:
         return lines
-    cols = [F.col(k) for k in keys] if keys else [F.col(c) for c in lines.columns]
-    return lines.repartition(cores, *cols)
+    if keys:
+        return lines.repartition(cores, *[F.col(k) for k in keys])
+    return lines.repartition(cores)

@@ -43,3 +43,14 @@ def test_folder_read_skips(spark):
     df = spark.createDataFrame([(p,) for p in paths], "path string")
     got = [r.s for r in df.select(skipped_by_folder_read(F.col("path")).alias("s")).collect()]
     assert got == [False, True, True, True, True, True]
+
+
+def test_spreading_keyless_lines_splits_a_repeated_line(spark):
+    from logsift.session import spread_for_parsing
+
+    # Made-up text input: one line repeated many times, as blank lines are.
+    lines = spark.createDataFrame([("",)] * 800 + [("x",)] * 8, "line string").coalesce(1)
+    spread = spread_for_parsing(lines)
+    sizes = spread.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+    assert max(r["count"] for r in sizes) < 800
