@@ -85,3 +85,26 @@ def test_labels_match_brute_force(spark):
     for r in out:
         h, m, s = int(r.ts_text[:2]), int(r.ts_text[3:5]), int(r.ts_text[6:8])
         assert r.label == label(h * 3600 + m * 60 + s, r.width), r
+
+
+def test_dedup_matches_brute_force_with_a_hot_line(spark):
+    import datetime as dt
+
+    from logsift.operators.dedup import dedup_log_lines
+
+    rng = random.Random(31)
+    base = dt.datetime(2024, 3, 4, 12, 0, 0)
+    rows = []
+    for _ in range(3000):
+        # A third of all copies belong to one file line.
+        key = (1, 0) if rng.random() < 1 / 3 else (rng.randint(1, 5), rng.randint(0, 300))
+        line = rng.choice([None, "", "a", "b", "A", "a ", "ä"])
+        rows.append((*key, line, base + dt.timedelta(seconds=rng.randint(0, 3))))
+    df = spark.createDataFrame(rows, "file_id bigint, byte_offset bigint, line string, received_at timestamp").repartition(5)
+    got = {(r.file_id, r.byte_offset): (r.line, r.received_at) for r in dedup_log_lines(df).collect()}
+    want = {}
+    for fid, off, line, at in rows:
+        rank = (at, line is None, (line or "").encode("utf-8"))
+        if (fid, off) not in want or rank < want[(fid, off)][0]:
+            want[(fid, off)] = (rank, (line, at))
+    assert got == {k: v for k, (_, v) in want.items()}
