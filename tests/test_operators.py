@@ -44,3 +44,15 @@ def test_task_runner_reads_text_logs(spark, scratch):
     assert [r.line for r in got.orderBy("line_no").collect()] == want
     # A carriage return ends a line in text files, so that line parses here.
     assert want == ["DEBUG,1", "ERROR,5", "INFO,4", "WARN,2"]
+
+
+def test_task_runner_on_input_without_records(spark, scratch):
+    folder = f"{scratch}/logs"
+    os.makedirs(folder)
+    # Made-up input holding only a stack-trace line.
+    with open(f"{folder}/app.log", "w", encoding="utf-8") as fh:
+        fh.write("\tat app.A.run(A.java:1)\n")
+    for task in (1, 2, 3, 4):
+        got = tasks.run_report_task(spark, task, folder, f"{scratch}/out-{task}", input_format="text")
+        assert got.count() == 0
+        assert os.path.isdir(f"{scratch}/out-{task}")
