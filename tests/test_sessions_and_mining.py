@@ -94,3 +94,14 @@ def test_level_model_learns_a_signal(spark):
     quality = mining.evaluate_level_model(model, test).collect()
     assert quality[0].accuracy > 0.95
     assert quality[0].baseline_accuracy < 0.5
+
+
+def test_baseline_needs_two_days(spark):
+    df = spark.createDataFrame([(dt.date(2024, 3, 5), "09:00:00.000", "INFO")] * 5, "event_day date, ts_text string, level string")
+    out = mining.baseline_anomalies(df)
+    assert out.count() == 0
+    assert out.columns == ["day", "time_interval", "level", "n", "baseline_mean", "baseline_std", "z", "direction"]
+    many = spark.createDataFrame(
+        [(dt.date(2024, 3, d), "09:00:00.000", "INFO") for d in (4, 5)], "event_day date, ts_text string, level string"
+    )
+    assert mining.baseline_anomalies(many).columns == out.columns
