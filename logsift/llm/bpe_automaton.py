@@ -137,8 +137,13 @@ def automaton(tokenizer_json: str) -> MergeAutomaton:
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The id column and `ids`, the token ids of each whole text as 32-bit little-endian integers."""
-    return _per_text(docs, tokenizer_file, id_col, text_col, "ids binary", lambda machine, text: (machine.encode(text),))
+    """The id column, `n_tokens` and `ids`, the token ids of each whole text as little-endian 32-bit integers."""
+
+    def encode(machine: MergeAutomaton, text: str) -> tuple:
+        ids = machine.encode(text)
+        return len(ids) // 4, ids
+
+    return _per_text(docs, tokenizer_file, id_col, text_col, "n_tokens long, ids binary", encode)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -7,11 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import bpe_automaton, jaccard, mixture, quality, token_counts, token_files, voronoi
+from logsift.llm import (
+    bpe_automaton,
+    jaccard,
+    language,
+    line_templates,
+    mixture,
+    quality,
+    token_counts,
+    token_files,
+    voronoi,
+    warc,
+)
 from logsift.llm.tables import read_table
 from logsift.session import fresh_dir
 
 VOCABULARY = "byte_bpe_50k.json"
+MANY_LANGUAGES = "byte_bpe_multi_50k.tiktoken"
 
 
 def tokenizer_path(name: str = VOCABULARY) -> str:
@@ -24,6 +36,17 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_documents(read_table(spark, tables_dir, "documents"))
 
 
+def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them.
+
+    `held_out` marks the fifth, by a checksum of doc_id, that the model never saw.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language.fit_languages(docs.where(~held_out), tokenizer_path(MANY_LANGUAGES))
+    return language.predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def source_mixture_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the training mix takes from every document."""
     return mixture.mix_sources(read_table(spark, tables_dir, "documents"))
@@ -46,6 +69,19 @@ def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.document_spans(spark, path)
 
 
+def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages in a new folder and list their captures as read back, in order of URL."""
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path, F.timestamp_seconds(F.lit(0)))
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "key", "captured_at"]
+    return warc.merge_captures(warc.read_captures(spark, path)).select(*columns)
+
+
+def recurring_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return line_templates.drop_recurring_lines(read_table(spark, tables_dir, "documents"))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word sequences."""
     return jaccard.near_duplicate_classes(read_table(spark, tables_dir, "documents"), length=4, percent=85)
