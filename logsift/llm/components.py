@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds read and write tables; a node with very many links is split over tasks by
     adaptive execution, since both sides of each join are plain tables.
     """
-    links = links.select("a", "b")
+    links = stored(links.select("a", "b"), "given-links")
     nodes = links.select("a", F.col("a").alias("b"))
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = stored(both.unionByName(nodes).unionByName(links.select(F.col("b").alias("a"), "b")).distinct(), "links")
