@@ -5,7 +5,9 @@ N-grams are hashed into groups, in two ways:
 - Meeting. If two sets differ in at most d n-grams and are dealt into more than d
   groups, at least one group is equal in both. Documents therefore meet where the
   contents of a group agree. No linked pair is missed, and two unrelated documents
-  rarely agree in a whole group, however many lines or phrases they share.
+  rarely agree in a whole group. N-grams that a sample shows to be common are left
+  out of the groups first: that can only bring two sets closer, so it misses no
+  pair either, and documents that share a popular passage do not meet through it.
 - Bounding. The sizes of 64 groups make a point per document. The overlap of two
   sets is at most the sum of the smaller coordinates, and a tree over the points,
   each node holding the upper corner of its box, leaves out whole boxes at once.
@@ -13,9 +15,9 @@ N-grams are hashed into groups, in two ways:
 
 Equal sets are one class from the start, and only classes are compared. Classes
 that meet, directly or through others, form a cluster. A small cluster is solved
-in one task. A large one is cut into blocks: all blocks are first compared with one
-pivot document, and only documents not linked to it are then compared with
-everything in the cluster, block by block.
+in one task. A large one is cut into blocks: all blocks are first compared with a few
+pivot documents, and only documents outside the largest component found so far are
+then compared with everything in the cluster, block by block.
 """
 
 from __future__ import annotations
@@ -37,6 +39,11 @@ GROUPS = 64
 LEAF = 16
 # Documents of a cluster that one task holds at a time.
 BLOCK_DOCS = 128
+# Documents, about, that all others of a large cluster are compared with first.
+PIVOTS = 16
+# N-grams in at least COMMON_TEXTS of about SAMPLED_TEXTS sampled texts count as common.
+SAMPLED_TEXTS = 10_000
+COMMON_TEXTS = 10
 _BAND_RATIO = 1.3
 
 
@@ -78,9 +85,11 @@ class Threshold:
         """Size of the largest set that can link to one of `size`."""
         return 100 * size // self.percent
 
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
+    def signatures(self, grams: np.ndarray, common: np.ndarray) -> np.ndarray:
         """Hashes of the group contents by which this set meets those it may link to.
 
+        `common` holds the n-grams left out of the groups, ascending.
+
         Sizes are cut into bands, each with its own number of groups, enough for
         any linked pair whose smaller set is in the band. A set takes part in its
         own band and in those of the smaller sets it may link to. Empty groups agree
@@ -90,17 +99,21 @@ class Threshold:
         n = len(grams)
         if not n:
             return grams
+        if len(common):
+            at = np.minimum(np.searchsorted(common, grams), len(common) - 1)
+            grams = grams[common[at] != grams]
+        mixed = mix(grams)
         smallest = -(-self.percent * n // 100)
         low, high = np.searchsorted(self.edges, [smallest, n], "right") - 1
         out = []
         for band in range(low, high + 1):
             top = int(self.edges[band + 1]) - 1
             differ = (100 - self.percent) * (top + self.largest(top)) // (100 + self.percent)
-            groups = differ + 1 + (differ + 7) // 16
+            groups = differ + 1 + (differ + 2) // 5
             # The grams are in order, so the upper bits deal them into consecutive runs.
             group = (grams >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
-            starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-            sums = np.add.reduceat(mix(grams), starts)
+            starts = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1]))[: len(group)])
+            sums = np.add.reduceat(mixed, starts) if len(starts) else mixed
             filled = group[starts]
             if groups - len(starts) >= groups - differ:
                 empty = np.setdiff1d(np.arange(groups, dtype=np.uint64), filled)
@@ -226,15 +239,16 @@ def _solve(cells: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def _cluster_links(texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """Links within clusters; `texts` has class, cluster (its smallest class) and text."""
+    """Links within clusters; `texts` has class, cluster and text."""
     blocks = F.ceil(F.count("*") / BLOCK_DOCS).cast("int")
     # At most one row per BLOCK_DOCS texts.
-    large = stored(texts.groupBy("cluster").agg(blocks.alias("blocks")).where("blocks > 1"), "clusters")
+    large = texts.groupBy("cluster").agg(blocks.alias("blocks"), F.ceil(F.count("*") / PIVOTS).alias("per_pivot"))
+    large = stored(large.where("blocks > 1"), "clusters")
     placed = texts.join(bounded_broadcast(large)[0], "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     placed = placed.withColumn("cell", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
     whole = F.col("blocks") == 1
-    pivots = placed.where(~whole & (F.col("class") == F.col("cluster")))
-    pivots = pivots.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pivots = placed.where(~whole & (F.pmod(F.xxhash64("class", F.lit(2)), "per_pivot") == 0)).withColumn("cell", every_block)
     first = placed.withColumns({"asks": whole, "answers": F.lit(True)}).unionByName(
         pivots.withColumns({"asks": F.lit(True), "answers": F.lit(False)})
     )
@@ -242,21 +256,42 @@ def _cluster_links(texts: DataFrame, length: int, percent: int) -> DataFrame:
     if large.isEmpty():
         return links
 
-    linked = links.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    members = placed.where(~whole)
-    rest = stored(members.where("class != cluster").join(linked, "class", "left_anti"), "rest")
+    found = connected_components(links).withColumnRenamed("node", "class")
+    members = placed.where(~whole).join(found, "class", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "class")), "cluster-members")
+    main = members.groupBy("cluster", "component").agg(F.count("*").alias("n"))
+    main = main.groupBy("cluster").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
+    main = bounded_broadcast(stored(main, "clusters"))[0]
+    # Two linked documents are both in the main component, or one of them is in the rest.
+    rest = stored(members.join(main, "cluster").where("component <> main").drop("main"), "cluster-rest")
     chunks = rest.groupBy("cluster").agg(blocks.alias("chunks"))
     chunks = bounded_broadcast(stored(chunks, "clusters"))[0]
-    number = (F.col("chunk") * F.col("blocks") + F.col("cell")).cast("int")
+    cell = (F.col("chunk") * F.col("blocks") + F.col("cell")).cast("int")
     asking = rest.join(chunks, "cluster").withColumn("chunk", F.pmod(F.xxhash64("class", F.lit(1)), "chunks"))
-    asking = asking.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asking = asking.withColumn("cell", every_block)
     held = members.join(chunks, "cluster").withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    second = asking.withColumns({"asks": F.lit(True), "answers": F.lit(False), "cell": number}).unionByName(
-        held.withColumns({"asks": F.lit(False), "answers": F.lit(True), "cell": number})
+    second = asking.withColumns({"asks": F.lit(True), "answers": F.lit(False), "cell": cell}).unionByName(
+        held.withColumns({"asks": F.lit(False), "answers": F.lit(True), "cell": cell})
     )
     return links.unionByName(_solve(second, length, percent))
 
 
+def common_grams(docs: DataFrame, length: int) -> np.ndarray:
+    """N-grams found in many texts of a bounded random sample, ascending."""
+    part = min(1.0, SAMPLED_TEXTS / max(1, docs.count()))
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(part * (1 << 20)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in text_blocks(batch.column(1), lower=True):
+                found, n = np.unique(np.concatenate(list(gram_sets(block, length))), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+    counts = map_arrow(drawn, run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    grams = counts.where(F.col("n") >= COMMON_TEXTS).select("gram").toPandas()["gram"]
+    return np.sort(grams.to_numpy(np.int64).view(np.uint64))
+
+
 def near_duplicate_classes(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """Per row of `docs`: doc_id, n_shingles and component_id.
 
@@ -267,12 +302,15 @@ def near_duplicate_classes(docs: DataFrame, length: int = 5, percent: int = 80)
     equal sets. Sets are told apart by 64-bit hashes.
     """
 
+    rows = docs.select(docs["doc_id"], docs["text"])
+    common = common_grams(rows, length)
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         threshold = Threshold(percent)
         for batch in batches:
             for at, block in text_blocks(batch.column(1), lower=True):
                 sets = list(gram_sets(block, length))
-                signatures = [threshold.signatures(s) for s in sets]
+                signatures = [threshold.signatures(s, common) for s in sets]
                 ends = np.cumsum([0, *map(len, signatures)])
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -286,7 +324,6 @@ def near_duplicate_classes(docs: DataFrame, length: int = 5, percent: int = 80)
                     ["doc_id", "class", "n_shingles", "signatures"],
                 )
 
-    rows = docs.select(docs["doc_id"], docs["text"])
     measured = map_arrow(rows, measure, "doc_id long, class long, n_shingles long, signatures array<long>")
     sets = stored(measured, "sets")
     filled = sets.where("n_shingles > 0")

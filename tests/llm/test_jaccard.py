@@ -57,6 +57,7 @@ def corpus(seed: int) -> list[str | None]:
 @pytest.mark.parametrize(("length", "percent", "block"), [(4, 85, 128), (4, 85, 6), (5, 80, 6)])
 def test_components_equal_all_pairs(spark, monkeypatch, length, percent, block):
     monkeypatch.setattr(jaccard, "BLOCK_DOCS", block)
+    monkeypatch.setattr(jaccard, "COMMON_TEXTS", block)
     texts = corpus(length + block)
     sets = list(plain_sets(texts, length))
     rows = near_duplicate_classes(documents(spark, texts), length, percent).orderBy("doc_id").collect()
@@ -80,7 +81,8 @@ def test_every_link_meets(spark):
             rng.shuffle(pool)
             a = np.sort(pool[:size])
             b = np.sort(np.concatenate((a[rng.permutation(size)[:common]], pool[size : size + other - common])))
-            assert np.intersect1d(threshold.signatures(a), threshold.signatures(b)).size
+            for common in (a[:0], a[::3], np.union1d(a, b)[::2], a):
+                assert np.intersect1d(threshold.signatures(a, common), threshold.signatures(b, common)).size
 
 
 def test_repeated_ids_and_empty_table(spark):
