@@ -7,14 +7,14 @@ commits a complete totals table per micro-batch (see `logsift.streaming.sinks`),
 so a run stopped before its commit leaves the previous totals in place and a
 restart neither loses nor repeats rows.
 
-`merge_daily_level_totals` upserts one batch of lines into a versioned table
-keyed by (day, level). A batch id already recorded in the latest version is
-not applied again.
+`upsert_daily_level_totals` keeps counts per file day and level. The table also
+records what each landing day contributed, so a day that has grown since it was
+merged replaces its earlier contribution, and an unchanged one is not read again.
 """
 
 from __future__ import annotations
 
-from urllib.parse import quote, unquote
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +28,9 @@ from logsift.sources.tables import read_log_files, read_log_lines
 from logsift.streaming.reports import LEVEL_COUNTS_SCHEMA, level_totals_stream, stream_log_lines
 from logsift.streaming.sinks import epoch_writer, latest_result, run_until_caught_up
 
-DAY_LEVEL_SCHEMA = "day date, level string, n bigint"
-BATCH_SEPARATOR = ".batch="
+# What each batch (a landing day) contributed: `landed` is its number of lines, and a
+# row with a null level and n = 0 stands for the batch itself.
+CONTRIBUTIONS_SCHEMA = "batch date, landed bigint, day date, level string, n bigint"
 VERSION_PREFIX = "version="
 
 
@@ -60,76 +61,28 @@ def current_level_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ upserts
 
 
-def _fs(spark: SparkSession, path: str):
+def _versions(spark: SparkSession, target_dir: str) -> list[str]:
+    """Paths of the committed versions of the table, oldest first."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = jvm.org.apache.hadoop.fs.Path(target_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = [status.getPath() for status in fs.listStatus(root)] if fs.exists(root) else []
+    versions = [path for path in paths if path.getName().startswith(VERSION_PREFIX)]
+    return sorted(path.toString() for path in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")))
 
 
-def _versions(spark: SparkSession, target_dir: str) -> list[tuple[str, str]]:
-    """Committed versions as (path, batch id), oldest first.
-
-    A version folder is named after its sequence number and the batch it
-    applied, and counts once its `_SUCCESS` marker exists.
-    """
-    jvm, root, fs = _fs(spark, target_dir)
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(VERSION_PREFIX) and BATCH_SEPARATOR in name:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append((status.getPath().toString(), unquote(name.split(BATCH_SEPARATOR, 1)[1])))
-    return sorted(done)
-
-
-def read_upserted_table(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The latest committed version of an upserted (day, level) table."""
+def read_contributions(spark: SparkSession, target_dir: str) -> DataFrame:
+    """The latest committed version, with the batch behind each count."""
     versions = _versions(spark, target_dir)
     if not versions:
-        return spark.createDataFrame([], DAY_LEVEL_SCHEMA)
-    return spark.read.schema(DAY_LEVEL_SCHEMA).parquet(versions[-1][0])
-
-
-def applied_batches(spark: SparkSession, target_dir: str) -> list[str]:
-    """Ids of the batches merged into the table so far, in merge order."""
-    return [batch for _, batch in _versions(spark, target_dir)]
-
-
-def day_level_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Records per (file day, level) of a batch of lines, counted per file first."""
-    per_file = parse_log_records(lines).groupBy("file_id", "level").agg(F.count(F.lit(1)).alias("n"))
-    joined = attach_file_attributes(per_file, files, ["day"])
-    return joined.groupBy("day", "level").agg(F.sum("n").cast("bigint").alias("n"))
-
+        return spark.createDataFrame([], CONTRIBUTIONS_SCHEMA)
+    return spark.read.schema(CONTRIBUTIONS_SCHEMA).parquet(versions[-1])
 
-def merge_daily_level_totals(
-    spark: SparkSession, target_dir: str, batch_lines: DataFrame, files: DataFrame, batch_id: str
-) -> bool:
-    """Upsert one batch of lines into the table at `target_dir`; False if it was applied before."""
-    return merge_daily_counts(spark, target_dir, day_level_counts(batch_lines, files), batch_id)
 
-
-def merge_daily_counts(spark: SparkSession, target_dir: str, counts: DataFrame, batch_id: str) -> bool:
-    """Upsert one batch of (day, level, n) counts; returns False if it was applied before.
-
-    Keys present get their count increased, new keys are inserted (a null day
-    is a key like any other). The merged table is written as a new version
-    named after the batch; a version counts once its write completed, so an
-    interrupted merge changes nothing and a rerun of it starts over.
-    """
-    versions = _versions(spark, target_dir)
-    if batch_id in {batch for _, batch in versions}:
-        return False
-    # Adding the batch's counts to the current ones per key is an upsert:
-    # grouping treats null days as one key, as the merge requires.
-    current = read_upserted_table(spark, target_dir)
-    both = current.unionByName(counts.select("day", "level", F.col("n").cast("bigint").alias("n")))
-    merged = both.groupBy("day", "level").agg(F.sum("n").cast("bigint").alias("n"))
-    name = f"{VERSION_PREFIX}{len(versions):06d}{BATCH_SEPARATOR}{quote(batch_id, safe='')}"
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{name}")
-    return True
+def read_upserted_table(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Records per file day and level, over all merged batches."""
+    rows = read_contributions(spark, target_dir).where("level is not null")
+    return rows.groupBy("day", "level").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def utc_day(ts: str = "received_at"):
@@ -137,32 +90,45 @@ def utc_day(ts: str = "received_at"):
     return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
 
 
-def upsert_daily_level_totals(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Merge the landed lines into a (day, level) table one landing day at a time, in order.
+def merge_landed_lines(spark: SparkSession, target_dir: str, lines: DataFrame, files: DataFrame) -> list[date]:
+    """Merge `lines` into the table at `target_dir`, by UTC day of landing; returns the days merged.
 
-    The batches are the UTC calendar days of `received_at`; each is merged
-    once. The lines are parsed in one pass into counts per (landing day,
-    file day, level), counted per file before the listing join; that small
-    table is checkpointed and each day's merge reads only its slice.
+    Only days whose number of lines differs from what the table records are
+    parsed. They are merged in one new version of the table, which counts once
+    its write is complete, so an interrupted run changes nothing.
     """
+    known = read_contributions(spark, target_dir)
+    merged = known.where("level is null").select("batch", F.col("landed").alias("known"))
+    # One row per landing day.
+    landed = cut_lineage(lines.groupBy(utc_day().alias("batch")).agg(F.count(F.lit(1)).alias("landed")))
+    changed = landed.join(merged, "batch", "left").where("known is null or known <> landed").drop("known")
+    days = [row.batch for row in changed.orderBy("batch").collect()]
+    if not days:
+        return []
+    batch = utc_day().alias("batch")
+    records = parse_log_records(spread_for_parsing(lines.where(utc_day().isin(days)), "file_id", "byte_offset"))
+    per_file = records.groupBy(batch, "file_id", "level").agg(F.count(F.lit(1)).alias("n"))
+    counts = attach_file_attributes(per_file, files, ["day"]).groupBy("batch", "day", "level").agg(F.sum("n").alias("n"))
+    markers = landed.where(F.col("batch").isin(days))
+    marks = markers.selectExpr("batch", "landed", "cast(null as date) day", "cast(null as string) level", "0L n")
+    new = counts.join(markers, "batch").select("batch", "landed", "day", "level", F.col("n").cast("bigint").alias("n"))
+    version = known.where(~F.col("batch").isin(days)).unionByName(new).unionByName(marks)
+    number = len(_versions(spark, target_dir))
+    version.coalesce(1).write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{VERSION_PREFIX}{number:06d}")
+    return days
+
+
+def upsert_daily_level_totals(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Bring the (day, level) table at `target_dir` up to date with the landed lines."""
     target = target_dir or fresh_dir(spark, "daily-level-totals")
-    lines = spread_for_parsing(read_log_lines(spark, tables_dir), "file_id", "byte_offset")
-    records = parse_log_records(lines).withColumn("_batch", utc_day())
-    per_file = records.groupBy("_batch", "file_id", "level").agg(F.count(F.lit(1)).alias("n"))
-    joined = attach_file_attributes(per_file, read_log_files(spark, tables_dir), ["day"])
-    per_batch = cut_lineage(joined.groupBy("_batch", "day", "level").agg(F.sum("n").cast("bigint").alias("n")))
-    days = [row[0] for row in per_batch.select("_batch").distinct().orderBy("_batch").collect()]
-    for day in days:
-        counts = per_batch.where(F.col("_batch") == F.lit(day)).select("day", "level", "n")
-        merge_daily_counts(spark, target, counts, day.isoformat())
+    merge_landed_lines(spark, target, read_log_lines(spark, tables_dir), read_log_files(spark, tables_dir))
     return read_upserted_table(spark, target).orderBy(F.col("day").asc_nulls_first(), "level")
 
 
 def upsert_daily_level_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily level totals table built by upserting the landed lines day by day."""
+    """The daily level totals table built by upserting the landed lines by landing day."""
     return upsert_daily_level_totals(spark, tables_dir)
 
 
-
 # The upserted table ends equal to the per-day totals over the whole table.
 UPSERT_DAILY_LEVEL_TOTALS_SQL = batch_landing.LEVEL_TOTALS_BY_DAY_SQL

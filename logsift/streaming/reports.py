@@ -23,7 +23,11 @@ from logsift.operators.records import filter_level, parse_log_records
 from logsift.plans.reports import interval_counts
 from logsift.session import fresh_dir
 from logsift.sources.tables import table_path
-from logsift.streaming.sinks import latest_per_key, latest_result, run_until_caught_up
+from logsift.streaming.sinks import latest_result, run_until_caught_up
+
+# By default a stream ignores files a week older than the newest one, such as
+# logs moved or copied with their times kept.
+MAX_FILE_AGE = "36500d"
 
 LEVEL_COUNTS_SCHEMA = "level string, n bigint"
 INTERVAL_LEVEL_COUNTS_SCHEMA = "time_interval string, level string, n bigint"
@@ -35,11 +39,12 @@ ARRIVAL_WINDOWS_SCHEMA = "window_start timestamp, window_end timestamp, level st
 def stream_log_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed lines as a stream: a folder of Parquet files, or one Parquet file.
 
-    New files appearing in the folder are picked up by later micro-batches.
-    The schema is taken from the files present now.
+    New files appearing in the folder are picked up by later micro-batches,
+    however old their modification times are. The schema is taken from the
+    files present now.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm = spark.sparkContext._jvm
@@ -72,17 +77,13 @@ def dedup_level_totals_stream(lines: DataFrame) -> DataFrame:
     return level_totals_stream(lines.dropDuplicates(list(LINE_KEY)))
 
 
-def arrival_window_counts_stream(lines: DataFrame, watermark: str = "2 hours", width: str = "5 minutes") -> DataFrame:
-    """Records per level in windows of landing time, with state kept for `watermark`.
+def arrival_window_counts_stream(lines: DataFrame, width: str = "5 minutes") -> DataFrame:
+    """Records per level in windows of landing time.
 
-    Lines land roughly in `received_at` order, so a watermark on it lets the
-    state of closed windows be dropped while keeping every row; a row landing
-    more than `watermark` behind the newest one seen would be dropped.
+    Files may be picked up in any order, so no row is ever too late. The state
+    is one row per window and level.
     """
-    window = F.window("received_at", width)
-    counts = parse_log_records(lines).withWatermark("received_at", watermark).groupBy(window, "level").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = parse_log_records(lines).groupBy(F.window("received_at", width), "level").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "level", "n"
     )
@@ -94,62 +95,53 @@ def run_report_stream(
     schema: str,
     name: str,
     order=None,
-    result_dir: str | None = None,
-    checkpoint_dir: str | None = None,
+    work_dir: str | None = None,
 ) -> DataFrame:
-    """Run `report` until caught up and return its current result."""
-    result_dir = result_dir or fresh_dir(spark, f"{name}-result")
-    checkpoint_dir = checkpoint_dir or fresh_dir(spark, f"{name}-checkpoint")
-    run_until_caught_up(report, result_dir, checkpoint_dir, "complete", order)
-    out = latest_result(spark, result_dir, schema)
+    """Run `report` until caught up and return its current result.
+
+    Result and progress are kept in `work_dir`, by default a new folder. A later
+    run with the same folder goes on where this one stopped.
+    """
+    work_dir = work_dir or fresh_dir(spark, name)
+    run_until_caught_up(report, f"{work_dir}/result", f"{work_dir}/checkpoint", "complete", order)
+    out = latest_result(spark, f"{work_dir}/result", schema)
     return out.orderBy(*order) if order else out
 
 
-def streaming_level_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_level_totals_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Task 3 over the landed lines read as a stream."""
     lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
-    return run_report_stream(spark, level_totals_stream(lines), LEVEL_COUNTS_SCHEMA, "level-totals", [F.col("level")])
+    return run_report_stream(spark, level_totals_stream(lines), LEVEL_COUNTS_SCHEMA, "level-totals", ["level"], work_dir)
 
 
-def streaming_level_counts_by_interval_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_level_counts_by_interval_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Task 1 over the landed lines read as a stream."""
     lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
-    order = [F.col("time_interval"), F.col("level")]
-    return run_report_stream(
-        spark, level_counts_by_interval_stream(lines), INTERVAL_LEVEL_COUNTS_SCHEMA, "level-counts", order
-    )
+    return run_report_stream(spark, level_counts_by_interval_stream(lines), INTERVAL_LEVEL_COUNTS_SCHEMA, "level-counts", ["time_interval", "level"], work_dir)
 
 
-def streaming_busiest_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_busiest_intervals_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Task 2 over the landed lines read as a stream, busiest first."""
     lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
-    return run_report_stream(
-        spark, busiest_intervals_stream(lines), INTERVAL_COUNTS_SCHEMA, "busiest-intervals", busiest_first()
-    )
+    return run_report_stream(spark, busiest_intervals_stream(lines), INTERVAL_COUNTS_SCHEMA, "busiest-intervals", busiest_first(), work_dir)
 
 
-def streaming_longest_match_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_longest_match_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Task 4 over the landed lines read as a stream."""
     lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
-    return run_report_stream(spark, longest_match_stream(lines), MAX_LENGTHS_SCHEMA, "longest-match", [F.col("level")])
+    return run_report_stream(spark, longest_match_stream(lines), MAX_LENGTHS_SCHEMA, "longest-match", ["level"], work_dir)
 
 
-def streaming_dedup_level_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_dedup_level_totals_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Level totals over the stream, ignoring repeated deliveries of a file line."""
     lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
-    return run_report_stream(
-        spark, dedup_level_totals_stream(lines), LEVEL_COUNTS_SCHEMA, "dedup-level-totals", [F.col("level")]
-    )
+    return run_report_stream(spark, dedup_level_totals_stream(lines), LEVEL_COUNTS_SCHEMA, "dedup-level-totals", ["level"], work_dir)
 
 
-def streaming_arrival_window_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Arrival-time window counts over the landed lines read as a stream (update mode)."""
+def streaming_arrival_window_counts_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Arrival-time window counts over the landed lines read as a stream."""
     lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
-    result_dir = fresh_dir(spark, "arrival-windows-result")
-    checkpoint_dir = fresh_dir(spark, "arrival-windows-checkpoint")
-    run_until_caught_up(arrival_window_counts_stream(lines), result_dir, checkpoint_dir, "update")
-    current = latest_per_key(spark, result_dir, ARRIVAL_WINDOWS_SCHEMA, ["window_start", "level"])
-    return current.orderBy("window_start", "level")
+    return run_report_stream(spark, arrival_window_counts_stream(lines), ARRIVAL_WINDOWS_SCHEMA, "arrival-windows", ["window_start", "level"], work_dir)
 
 
 # ------------------------------------------------ reference SQL (batch results)

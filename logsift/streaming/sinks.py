@@ -7,28 +7,35 @@ every epoch is written exactly once in effect. A folder counts only once its
 `_SUCCESS` marker exists, so a batch interrupted while writing leaves the
 previous result in place.
 
-Complete-mode reports (the whole current table each batch) are read from the
-latest epoch; update-mode reports take each key's row from the newest epoch
-that holds it.
+Every epoch holds the whole current table, so the latest one is the result. A
+run removes the epochs it has written itself but for the last two, so the folder
+grows with the number of runs, not of micro-batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 EPOCH_PREFIX = "epoch="
+KEPT_EPOCHS = 2
 
 
-def epoch_writer(result_dir: str, order: Sequence[Column] | None = None) -> Callable[[DataFrame, int], None]:
+def epoch_writer(result_dir: str, order: Sequence[Column | str] | None = None) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function writing each batch to `result_dir/epoch=<id>`."""
+    written: list[str] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         out = batch.orderBy(*order).coalesce(1) if order else batch
-        out.write.mode("overwrite").parquet(f"{result_dir}/{EPOCH_PREFIX}{epoch_id:020d}")
+        path = f"{result_dir}/{EPOCH_PREFIX}{epoch_id:020d}"
+        out.write.mode("overwrite").parquet(path)
+        written.append(path)
+        if len(written) > KEPT_EPOCHS:
+            context = batch.sparkSession.sparkContext
+            old = context._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(context._jsc.hadoopConfiguration()).delete(old, True)
 
     return write
 
@@ -58,20 +65,6 @@ def latest_result(spark: SparkSession, result_dir: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(epochs[-1])
 
 
-def latest_per_key(spark: SparkSession, result_dir: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """Update-mode results: for each key, its row from the newest epoch that holds it.
-
-    Each epoch of an update-mode report holds the current value of the keys
-    that changed in it, so the newest row per key is the current value.
-    """
-    epochs = committed_epochs(spark, result_dir)
-    if not epochs:
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).parquet(*epochs).withColumn("_epoch", F.col("_metadata.file_path"))
-    newest = Window.partitionBy(*keys).orderBy(F.col("_epoch").desc())
-    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "_epoch")
-
-
 def run_until_caught_up(
     frame: DataFrame,
     result_dir: str,

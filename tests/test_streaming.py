@@ -6,22 +6,25 @@ The log lines are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from logsift.operators.records import parse_log_records
-from logsift.plans.reports import level_totals
-from logsift.streaming import incremental
+from logsift.streaming import incremental, reports
 from logsift.streaming.reports import (
     ARRIVAL_WINDOWS_SCHEMA,
     INTERVAL_COUNTS_SCHEMA,
     arrival_window_counts_stream,
     busiest_intervals_stream,
     dedup_level_totals_stream,
+    level_totals_stream,
     run_report_stream,
     stream_log_lines,
 )
-from logsift.streaming.sinks import committed_epochs, latest_per_key, run_until_caught_up
+from logsift.streaming.sinks import committed_epochs, epoch_writer
 
 SCHEMA = "file_id bigint, byte_offset bigint, line string, received_at timestamp"
 
@@ -86,39 +89,84 @@ def test_interrupted_epoch_is_not_read(spark, scratch):
     assert [p.rsplit("/", 1)[1] for p in committed_epochs(spark, result)] == ["epoch=00000000000000000000"]
 
 
-def test_upsert_applies_each_batch_once(spark, scratch):
-    target = f"{scratch}/target"
+def test_upsert_applies_each_batch_once_and_lets_a_day_grow(spark, scratch):
+    target, merge = f"{scratch}/target", incremental.merge_landed_lines
     files = spark.createDataFrame([(1, dt.date(2024, 3, 4))], "file_id bigint, day date")
-    first = batch(spark, 0, 5)
-    assert incremental.merge_daily_level_totals(spark, target, first, files, "b1")
-    assert not incremental.merge_daily_level_totals(spark, target, first, files, "b1")
-    assert incremental.merge_daily_level_totals(spark, target, batch(spark, 10, 3, "WARN"), files, "b2")
-    unlisted = batch(spark, 20, 2).withColumn("file_id", F.lit(9).cast("bigint"))
-    assert incremental.merge_daily_level_totals(spark, target, unlisted, files, "b3")
+    first, second = dt.date(2024, 3, 4), dt.date(2024, 3, 5)
+    lines = batch(spark, 0, 2)
+    assert merge(spark, target, lines, files) == [first]
+    assert merge(spark, target, lines, files) == []
+    lines = lines.union(batch(spark, 10, 3, "WARN"))
+    assert merge(spark, target, lines, files) == [first]
+    unlisted = batch(spark, 20, 2, day=5).withColumn("file_id", F.lit(9).cast("bigint"))
+    damaged = batch(spark, 30, 1, day=5).withColumn("line", F.lit("no record"))
+    lines = lines.union(unlisted).union(damaged)
+    assert merge(spark, target, lines, files) == [second]
+    assert merge(spark, target, lines, files) == []
     got = sorted((str(r.day), r.level, r.n) for r in incremental.read_upserted_table(spark, target).collect())
-    assert got == [("2024-03-04", "INFO", 5), ("2024-03-04", "WARN", 3), ("None", "INFO", 2)]
-    assert incremental.applied_batches(spark, target) == ["b1", "b2", "b3"]
-    assert level_totals(parse_log_records(first)).count() == 1
+    assert got == [("2024-03-04", "INFO", 2), ("2024-03-04", "WARN", 3), ("None", "INFO", 2)]
 
 
-def test_arrival_windows_across_micro_batches(spark, scratch):
+def test_arrival_windows_keep_files_that_land_out_of_order(spark, scratch):
     landing = f"{scratch}/landing"
-    for i in range(3):
-        # Each file lands an hour after the previous one; windows span files.
-        rows = batch(spark, i * 100, 40).withColumn("received_at", F.col("received_at") + F.expr(f"INTERVAL {i} HOURS"))
-        rows.write.mode("append").parquet(landing)
+    for i, hours in enumerate((8, 9, -2)):
+        rows = batch(spark, i * 100, 4).withColumn("received_at", F.col("received_at") + F.expr(f"INTERVAL {hours} HOURS"))
+        rows.coalesce(1).write.mode("append").parquet(landing)
     lines = stream_log_lines(spark, landing, max_files_per_trigger=1)
-    result, checkpoint = f"{scratch}/result", f"{scratch}/checkpoint"
-    run_until_caught_up(arrival_window_counts_stream(lines), result, checkpoint, "update")
-    got = sorted(tuple(r) for r in latest_per_key(spark, result, ARRIVAL_WINDOWS_SCHEMA, ["window_start", "level"]).collect())
-    records = parse_log_records(spark.read.parquet(landing))
-    start = F.window("received_at", "5 minutes")
-    want = sorted(
-        tuple(r)
-        for r in records.groupBy(start, "level")
-        .count()
-        .select(F.col("window.start"), F.col("window.end"), "level", "count")
-        .collect()
+    result = run_report_stream(
+        spark, arrival_window_counts_stream(lines), ARRIVAL_WINDOWS_SCHEMA, "w", ["window_start"], f"{scratch}/work"
     )
-    assert got == want
-    assert len(committed_epochs(spark, result)) >= 3
+    assert [(r.window_start.hour, r.level, r.n) for r in result.collect()] == [(10, "INFO", 4), (20, "INFO", 4), (21, "INFO", 4)]
+    assert 1 <= len(committed_epochs(spark, f"{scratch}/work/result")) <= 2
+
+
+def test_new_files_with_old_modification_times_count(spark, scratch):
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    batch(spark, 0, 3).coalesce(1).write.parquet(landing)
+    assert dict(incremental.run_incremental_level_totals(spark, landing, work).collect()) == {"INFO": 3}
+    before = set(os.listdir(landing))
+    batch(spark, 10, 2).coalesce(1).write.mode("append").parquet(landing)
+    month_ago = time.time() - 30 * 86_400
+    for name in set(os.listdir(landing)) - before:
+        os.utime(f"{landing}/{name}", (month_ago, month_ago))
+    assert dict(incremental.run_incremental_level_totals(spark, landing, work).collect()) == {"INFO": 5}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.streaming_level_totals_job,
+        reports.streaming_level_counts_by_interval_job,
+        reports.streaming_busiest_intervals_job,
+        reports.streaming_longest_match_job,
+        reports.streaming_dedup_level_totals_job,
+        reports.streaming_arrival_window_counts_job,
+    ],
+)
+def test_reports_resume_after_a_stop(spark, scratch, job):
+    table = f"{scratch}/log_lines.parquet"
+    batch(spark, 0, 12, "ERROR").write.parquet(table)
+    first = job(spark, scratch, f"{scratch}/work").collect()
+    batch(spark, 100, 7, "ERROR").write.mode("append").parquet(table)
+    resumed = job(spark, scratch, f"{scratch}/work").collect()
+    assert resumed == job(spark, scratch).collect()
+    assert first and (resumed != first or job is reports.streaming_longest_match_job)
+
+
+def test_failure_between_result_and_checkpoint_repeats_nothing(spark, scratch):
+    """The epoch is written, then the run fails before its progress is recorded."""
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    batch(spark, 0, 6).write.parquet(landing)
+    write = epoch_writer(f"{work}/totals", ["level"])
+
+    def write_and_fail(rows, epoch_id):
+        write(rows, epoch_id)
+        raise RuntimeError("stopped here")
+
+    stream = level_totals_stream(stream_log_lines(spark, landing)).writeStream.outputMode("complete")
+    query = stream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write_and_fail).start()
+    with pytest.raises(Exception, match="stopped here"):
+        query.awaitTermination()
+    assert len(committed_epochs(spark, f"{work}/totals")) == 1
+    batch(spark, 50, 3).write.mode("append").parquet(landing)
+    assert dict(incremental.run_incremental_level_totals(spark, landing, work).collect()) == {"INFO": 9}
