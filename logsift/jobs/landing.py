@@ -19,7 +19,7 @@ from logsift.operators.eventtime import delay_seconds, floor_window, gap_session
 from logsift.operators.files import attach_file_attributes, skipped_by_folder_read
 from logsift.operators.records import malformed_lines, parse_log_records, well_formed
 from logsift.plans.reports import level_totals
-from logsift.session import fresh_dir
+from logsift.session import bounded_broadcast, fresh_dir
 from logsift.sources.tables import read_log_files, read_log_lines
 
 
@@ -53,7 +53,7 @@ def malformed_lines_job(spark: SparkSession, tables_dir: str, quarantine_dir: st
 
 def parse_quality_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: rows, parsed, malformed, null lines and distinct offsets."""
-    lines = read_log_lines(spark, tables_dir)
+    lines = load_lines(spark, tables_dir)
     flags = lines.select(
         "file_id",
         "byte_offset",
@@ -80,12 +80,14 @@ def parse_quality_by_file_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def skipped_file_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed files a folder read would miss, with their landed and parsed rows."""
-    lines = read_log_lines(spark, tables_dir)
+    skipped = read_log_files(spark, tables_dir).where(skipped_by_folder_read(F.col("path"))).select("file_id", "path")
+    # Only lines of these files are matched against the line pattern.
+    ids, _ = bounded_broadcast(skipped.select("file_id"))
+    lines = load_lines(spark, tables_dir).join(ids, "file_id", "left_semi")
     per_file = lines.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(well_formed(F.col("line")).cast("int")).cast("bigint").alias("parsed"),
     )
-    skipped = read_log_files(spark, tables_dir).where(skipped_by_folder_read(F.col("path"))).select("file_id", "path")
     return per_file.join(skipped, "file_id").select("file_id", "path", "rows", "parsed")
 
 
@@ -135,7 +137,7 @@ def late_arrival_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def on_time_event_window_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 15-minute event-time window and level: records landing within 10 minutes, and the rest."""
     timed = _timed_records(spark, tables_dir)
-    on_time = F.unix_millis("received_at") <= F.col("event_ms") + 600_000
+    on_time = F.unix_micros("received_at") <= (F.col("event_ms") + 600_000) * 1000
     return (
         timed.select(floor_window(F.col("event_ms"), 900_000).alias("window_start"), "level", on_time.alias("_ok"))
         .groupBy("window_start", "level")
@@ -161,29 +163,22 @@ def arrival_window_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def thread_activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sessions of each thread in a file, split by quiet gaps of more than 60 seconds."""
-    records = parse_log_records(dedup_log_lines(read_log_lines(spark, tables_dir)))
+    """Sessions of each thread in a file, split by quiet gaps of more than 60 seconds.
+
+    Lines are parsed before repeated deliveries are removed, so a damaged first
+    copy of a line does not hide a later good one.
+    """
+    records = dedup_log_lines(load_records(spark, tables_dir))
     timed = _timed_records(spark, tables_dir, records)
-    keys = ["file_id", "thread"]
-    times = timed.groupBy(*keys, "event_ms").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum((F.col("level") == "ERROR").cast("int")).alias("errors"),
-    )
-    sessions = gap_sessions(times, keys, "event_ms", 60_000)
-    return (
-        sessions.groupBy(*keys, "session_ms")
-        .agg(
-            F.max("event_ms").alias("_end"),
-            F.sum("records").cast("bigint").alias("records"),
-            F.sum("errors").cast("bigint").alias("errors"),
-        )
-        .select(
-            *keys,
-            F.timestamp_millis("session_ms").alias("session_start"),
-            F.timestamp_millis("_end").alias("session_end"),
-            "records",
-            "errors",
-        )
+    errors = (F.col("level") == "ERROR").cast("int")
+    sessions = gap_sessions(timed.withColumn("errors", errors), ["file_id", "thread"], "event_ms", 60_000, ["errors"])
+    return sessions.select(
+        "file_id",
+        "thread",
+        F.timestamp_millis("first_ms").alias("session_start"),
+        F.timestamp_millis("last_ms").alias("session_end"),
+        F.col("n").alias("records"),
+        "errors",
     )
 
 
@@ -291,8 +286,17 @@ SELECT time_bucket(INTERVAL 5 MINUTES, timezone('UTC', received_at)) AS window_s
 FROM records GROUP BY ALL ORDER BY window_start, level"""
 )
 
+# Records first, then the copy of each file line that landed first.
 THREAD_ACTIVITY_SESSIONS_SQL = (
-    _timed_sql("WITH dedup AS (" + DEDUP_LOG_LINES_SQL + "),\n" + records_cte(source="dedup"))
+    _timed_sql(
+        "WITH "
+        + records_cte(name="all_records")
+        + """,
+records AS (
+  SELECT * FROM all_records
+  QUALIFY row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY received_at, line ASC NULLS LAST) = 1
+)"""
+    )
     + """,
 gaps AS (
   SELECT file_id, thread, level, event_time,

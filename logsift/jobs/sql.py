@@ -31,14 +31,17 @@ SEARCH_PATTERN_RE2 = r"([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"
 
 
 def records_cte(
-    pattern: str = LINE_PATTERN_RE2, source: str = "log_lines", keep: str = "file_id, byte_offset, line, received_at"
+    pattern: str = LINE_PATTERN_RE2,
+    source: str = "log_lines",
+    keep: str = "file_id, byte_offset, line, received_at",
+    name: str = "records",
 ) -> str:
-    """`records` CTE: well-formed rows of `source` (columns `keep`) with their five captures."""
+    """CTE `name`: well-formed rows of `source` (columns `keep`) with their five captures."""
     caps = ",\n    ".join(
-        f"regexp_extract(line, '{pattern}', {i}) AS {name}"
-        for i, name in enumerate(("ts_text", "thread", "level", "logger", "message"), start=1)
+        f"regexp_extract(line, '{pattern}', {i}) AS {field}"
+        for i, field in enumerate(("ts_text", "thread", "level", "logger", "message"), start=1)
     )
-    return f"""records AS (
+    return f"""{name} AS (
   SELECT {keep},
     {caps}
   FROM {source}

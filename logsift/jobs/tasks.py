@@ -46,9 +46,17 @@ def run_report_task(
     output_dir: str,
     input_format: str = "parquet",
     line_pattern: str = LINE_PATTERN,
+    pattern: str = SEARCH_PATTERN,
+    time_format: str = TIME_FORMAT,
+    interval_seconds: int = INTERVAL_SECONDS,
+    level: str = REPORT_LEVEL,
 ) -> DataFrame:
     """Run task 1-4 on the lines at `input_path` and write its report to `output_dir`.
 
+    Each task takes the settings it uses: the line pattern in all, the search
+    pattern in 1, 2 and 4, time format and interval width in 1 and 2, and the
+    level in 2.
+
     A bad task number, a missing argument or an existing output folder is
     rejected before any line is read, and nothing is written. Returns the
     written report read back as `line_no, line`.
@@ -61,7 +69,9 @@ def run_report_task(
         raise ValueError("an output location is required")
     refuse_existing(spark, output_dir)
     records = parse_log_records(_read_lines(spark, input_path, input_format), line_pattern)
-    write_report(TASKS[task](records), output_dir)
+    timing = {"interval_seconds": interval_seconds, "time_format": time_format}
+    settings = {1: {"pattern": pattern, **timing}, 2: {"level": level, "pattern": pattern, **timing}, 3: {}, 4: {"pattern": pattern}}
+    write_report(TASKS[task](records, **settings[task]), output_dir)
     return read_report_lines(spark, output_dir)
 
 
@@ -124,7 +134,14 @@ def all_reports_single_pass(
     return write_all_reports(load_records(spark, tables_dir), dirs)
 
 
-def write_all_reports(records: DataFrame, output_dirs: dict[int, str]) -> DataFrame:
+def write_all_reports(
+    records: DataFrame,
+    output_dirs: dict[int, str],
+    pattern: str = SEARCH_PATTERN,
+    time_format: str = TIME_FORMAT,
+    interval_seconds: int = INTERVAL_SECONDS,
+    level: str = REPORT_LEVEL,
+) -> DataFrame:
     """Write the four task reports of `records` to their new folders, from one pass.
 
     The combined table is checkpointed to the shared folder, so the four
@@ -135,8 +152,8 @@ def write_all_reports(records: DataFrame, output_dirs: dict[int, str]) -> DataFr
     spark = records.sparkSession
     for path in output_dirs.values():
         refuse_existing(spark, path)
-    combined = cut_lineage(combined_report_table(records))
-    reports = reports_from_combined(combined)
+    combined = cut_lineage(combined_report_table(records, pattern, interval_seconds, time_format))
+    reports = reports_from_combined(combined, level, interval_seconds)
     # The four writes only read the small checkpointed table; they are
     # submitted together so their short jobs share the cluster.
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
@@ -167,7 +184,10 @@ def write_parsed_records_table(spark: SparkSession, tables_dir: str, table_dir:
         raise FileExistsError(f"[PATH_ALREADY_EXISTS] table location already exists: {path}")
     records = load_records(spark, tables_dir)
     enriched = attach_file_attributes(records, read_log_files(spark, tables_dir), ["host", "day"])
-    enriched.select(*RECORDS_TABLE_COLUMNS).write.mode("errorifexists").partitionBy("day").parquet(path)
+    # One task per day, and more where adaptive execution splits a large day, so
+    # a day's partition gets few files.
+    by_day = enriched.select(*RECORDS_TABLE_COLUMNS).hint("rebalance", F.col("day"))
+    by_day.write.mode("errorifexists").partitionBy("day").parquet(path)
     return read_parsed_records_table(spark, path)
 
 

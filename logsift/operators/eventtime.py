@@ -7,11 +7,12 @@ All arithmetic is on epoch milliseconds, so no session time zone applies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.clock import clock_millis, valid_clock
-from logsift.session import cut_lineage
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -47,51 +48,40 @@ def delay_seconds(received_at: Column, event_ms: Column) -> Column:
 
 
 def gap_sessions(
-    times: DataFrame,
+    rows: DataFrame,
     keys: list[str],
     time_ms: str,
     gap_ms: int,
+    sums: Sequence[str] = (),
     bucket_ms: int = 3_600_000,
 ) -> DataFrame:
-    """Add `session_ms`, the start of the gap-separated session of each row.
-
-    `times` holds one row per distinct (keys, time_ms), with any measures.
-    A session starts at a time whose gap to the previous time of the same key
-    exceeds `gap_ms`.
-
-    Instead of ordering each key's whole history in one task, rows are
-    partitioned by (key, bucket of `bucket_ms`) once: the ordering within a
-    bucket, the per-bucket summary and the join back all reuse that
-    partitioning. Only the hand-over between buckets runs per key, on one
-    summary row per non-empty bucket. A key holding a large share of all
-    rows is therefore spread over as many tasks as it has buckets.
+    """Sessions of each key: `first_ms`, `last_ms`, `n` rows and the sum of each column of `sums`.
+
+    A session starts at a time whose gap to the previous one of the same key
+    exceeds `gap_ms`. Rows are first joined into sessions within a bucket of
+    `bucket_ms`, so a key with a large share of all rows is spread over as many
+    tasks as it has buckets. These pieces are then joined across buckets in the
+    same way. Two pieces of a key lie more than `gap_ms` apart or in different
+    buckets, so their number is bounded by the time a key covers, not by its rows.
     """
-    bucket = F.floor(F.col(time_ms) / F.lit(bucket_ms))
-    rows = times.withColumn("_bucket", bucket).repartition(*keys, "_bucket")
-    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(time_ms)
-    prev = F.lag(time_ms).over(in_bucket)
-    # Starts found inside the bucket: a gap to the previous time of the bucket.
-    local = rows.withColumn("_local_start", F.when(F.col(time_ms) - prev > gap_ms, F.col(time_ms)))
-    # The ordered table feeds both the bucket summary and the join back, so it
-    # is checkpointed to the shared folder instead of being computed twice.
-    local = cut_lineage(
-        local.withColumn(
-            "_latest_local", F.max("_local_start").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
-        )
-    )
-    summary = local.groupBy(*keys, "_bucket").agg(
-        F.min(time_ms).alias("_first"), F.max(time_ms).alias("_last"), F.max("_local_start").alias("_max_local")
-    )
-    over_buckets = Window.partitionBy(*keys).orderBy("_bucket")
-    prev_last = F.lag("_last").over(over_buckets)
-    summary = summary.withColumn(
-        "_first_start", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_ms), F.col("_first"))
-    )
-    summary = summary.withColumn("_bucket_start", F.coalesce("_max_local", "_first_start"))
-    summary = summary.withColumn(
-        "_carried", F.max("_bucket_start").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1))
+    start = rows.select(
+        *keys,
+        F.floor(F.col(time_ms) / F.lit(bucket_ms)).alias("_bucket"),
+        F.col(time_ms).alias("first_ms"),
+        F.col(time_ms).alias("last_ms"),
+        F.lit(1).cast("bigint").alias("n"),
+        *(F.col(name).cast("bigint").alias(name) for name in sums),
     )
-    handover = summary.select(*keys, "_bucket", "_first_start", "_carried")
-    out = local.join(handover, [*keys, "_bucket"])
-    session = F.coalesce("_latest_local", "_first_start", "_carried")
-    return out.withColumn("session_ms", session).drop("_bucket", "_local_start", "_latest_local", "_first_start", "_carried")
+
+    def joined(parts: DataFrame, by: list[str]) -> DataFrame:
+        in_order = Window.partitionBy(*by).orderBy("first_ms")
+        opens = F.coalesce(F.col("first_ms") - F.lag("last_ms").over(in_order) > gap_ms, F.lit(True))
+        numbered = parts.withColumn("_opens", opens.cast("int")).withColumn(
+            "_session", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        )
+        totals = [F.sum(name).cast("bigint").alias(name) for name in ("n", *sums)]
+        return numbered.groupBy(*by, "_session").agg(
+            F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *totals
+        )
+
+    return joined(joined(start, [*keys, "_bucket"]).drop("_session"), keys).drop("_session")

@@ -182,7 +182,8 @@ def error_burst_intervals(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     # on the order in which partial sums are combined.
     k = F.count(F.lit(1)).over(everywhere).cast("double")
     total = F.sum("n").over(everywhere).cast("double")
-    squares = F.sum(F.col("n") * F.col("n")).over(everywhere).cast("double")
+    n = F.col("n").cast("decimal(19,0)")
+    squares = F.sum((n * n).cast("decimal(38,0)")).over(everywhere).cast("double")
     stats = counts.withColumn("_m", total / k).withColumn(
         "_s", F.sqrt(F.greatest(squares / k - (total / k) * (total / k), F.lit(0.0)))
     )
@@ -209,35 +210,29 @@ def interval_width_sweep(
 ) -> DataFrame:
     """Task 1 at several widths, from one pass over the records.
 
-    When every width divides a day, the records are counted once at the
-    greatest common divisor of the widths and each width is rolled up from
-    that small table; otherwise each width is counted separately.
+    The records are counted once at the greatest common divisor of the widths,
+    and each width is rolled up from that small table. Days are folded together
+    only after the roll-up, as a width that does not divide a day requires.
     """
     import math
 
     ws = [check_width(w) for w in widths]
     base = math.gcd(*ws)
+    seconds = clock_seconds(F.col("ts_text"), TIME_FORMAT)
     hits = filter_message_pattern(records, pattern)
-    if all(SECONDS_PER_DAY % w == 0 for w in ws):
-        fine = _starts(hits, base).groupBy("_start", "level").agg(F.count(F.lit(1)).alias("n"))
-        parts = [
-            fine.groupBy((F.col("_start") - F.pmod("_start", F.lit(w))).alias("_w_start"), "level")
-            .agg(F.sum("n").cast("bigint").alias("n"))
-            .select(
-                F.lit(w).cast("int").alias("interval_seconds"),
-                interval_label(F.col("_w_start"), w).alias("time_interval"),
-                "level",
-                "n",
-            )
-            for w in ws
-        ]
-    else:
-        parts = [
-            interval_counts(hits, ("level",), None, w).select(
-                F.lit(w).cast("int").alias("interval_seconds"), "time_interval", "level", "n"
-            )
-            for w in ws
-        ]
+    fine = hits.select("level", (seconds - F.pmod(seconds, F.lit(base))).alias("_second"))
+    fine = fine.groupBy("_second", "level").agg(F.count(F.lit(1)).alias("n"))
+    parts = [
+        fine.groupBy(interval_start(F.col("_second"), w).alias("_w_start"), "level")
+        .agg(F.sum("n").cast("bigint").alias("n"))
+        .select(
+            F.lit(w).cast("int").alias("interval_seconds"),
+            interval_label(F.col("_w_start"), w).alias("time_interval"),
+            "level",
+            "n",
+        )
+        for w in ws
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -305,11 +300,10 @@ def frequent_loggers(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 20240304) -> DataFrame:
-    """Keep each row independently with probability `fraction`.
+    """Keep each row of a file scan independently with probability `fraction`.
 
-    Sampling is applied right after the scan, whose splits and row order are
-    fixed by the files, so a rerun on the same input keeps the same rows.
+    The draw is a hash of the seed and the row's place in its file, so it is the
+    same however the scan is split, and repeated rows are drawn separately.
     """
-    return lines.where(F.rand(seed) < F.lit(fraction))
-
-
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 40))
+    return lines.where(draw < int(fraction * (1 << 40)))

@@ -10,6 +10,8 @@ A tables folder holds one Parquet dataset per table, named `<table>.parquet`:
   (`report_id, task, level, interval_seconds, output_path, written_at, written_by`).
 - `saved_report_lines`: the text lines of those reports' part files
   (`report_id, part_name, line_no, line`).
+- `collected_records`: records a collector forwards, already split into fields
+  (`record_id, logged_at, logger, level, message`); some have lost their level.
 
 Readers return lazy scans; Catalyst prunes unused columns and pushes filters
 into the Parquet reader. The documented schemas are passed to the reader, so
@@ -31,6 +33,7 @@ SCHEMAS = {
         "written_at timestamp, written_by string"
     ),
     "saved_report_lines": "report_id bigint, part_name string, line_no bigint, line string",
+    "collected_records": "record_id bigint, logged_at timestamp, logger string, level string, message string",
 }
 _INFER = object()
 
@@ -60,3 +63,7 @@ def read_saved_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_saved_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "saved_report_lines")
+
+
+def read_collected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "collected_records")

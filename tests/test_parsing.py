@@ -55,19 +55,20 @@ def lines_df(spark, lines):
     return spark.createDataFrame(rows, "byte_offset bigint, line string").repartition(3)
 
 
-def test_reference_line_captures(spark):
-    line = "09:01:14.477 [scala-execution-context-global-17] INFO  HelperUtils.Parameters$ - &P7*o,nZr%jN)F6\\"
+def test_captures_of_one_line(spark):
+    # A made-up line.
+    line = "17:45:03.020 [pool-2] WARN  shop.Basket - cart of 3 items kept"
     rec = parse_log_records(lines_df(spark, [line])).collect()
-    assert len(rec) == 1
-    assert rec[0].ts_text == "09:01:14.477"
-    assert rec[0].level == "INFO"
-    assert rec[0].thread == "[scala-execution-context-global-17]"
+    assert [(r.ts_text, r.thread, r.level, r.logger, r.message) for r in rec] == [
+        ("17:45:03.020", "[pool-2]", "WARN", "shop.Basket", "cart of 3 items kept")
+    ]
 
 
 def test_single_search_match(spark):
-    df = spark.createDataFrame([("x", "ERROR", "z|tEyAbg0ae0be3cg0H9vcf1o'Uxmv")], "line string, level string, message string")
+    # Six tokens of the search pattern between made-up words.
+    df = spark.createDataFrame([("x", "ERROR", "see ce2Q7kag1be0M8tcf3 end")], "line string, level string, message string")
     got = [(r.match_text, r.match_len) for r in extract_pattern_matches(df).collect()]
-    assert got == [("bg0ae0be3cg0H9vcf1", 18)]
+    assert got == [("ce2Q7kag1be0M8tcf3", 18)]
 
 
 @pytest.mark.parametrize(

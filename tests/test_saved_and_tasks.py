@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from logsift.jobs import saved, tasks
 from logsift.jobs.reports import load_records
+from logsift.operators.records import parse_log_records
 from logsift.operators.saved import classify_report_lines, quarantined_lines, strict_interval_counts, valid_report_rows
 from logsift.plans.reports import busiest_intervals, level_counts_by_interval, level_totals, longest_match_by_level
 from logsift.sources.tables import read_saved_report_lines, read_saved_reports, table_path
@@ -132,3 +133,34 @@ def test_records_table_prunes_days(spark, scratch):
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "2024-03-05" in plan
     assert one_day.select("day").distinct().collect() == [(dt.date(2024, 3, 5),)]
+
+
+def test_tasks_take_all_settings(spark, scratch):
+    # Made-up dated lines.
+    dated = r"(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3})\s(\[.+\])\s(ERROR|WARN|DEBUG|INFO)\s+(.*)\s-\s(.+)"
+    lines = [
+        "2024-03-05 10:01:00.000 [a] WARN  x.Y - slow query", "2024-03-06 10:09:00.000 [a] WARN  x.Y - slow query",
+        "2024-03-05 11:00:00.000 [a] ERROR x.Y - slow query", "2024-03-05 10:02:00.000 [a] WARN  x.Y - fine",
+    ]
+    spark.createDataFrame([(line,) for line in lines], "line string").write.parquet(f"{scratch}/in")
+    settings = {"pattern": "slow \\w+", "time_format": "yyyy-MM-dd HH:mm:ss.SSS", "interval_seconds": 600, "level": "WARN"}
+    expected = {
+        1: ["10:00:00 - 10:09:59,WARN,2", "11:00:00 - 11:09:59,ERROR,1"],
+        2: ["10:00:00 - 10:09:59,2"],
+        3: ["ERROR,1", "WARN,3"],
+        4: ["ERROR,10", "WARN,10"],
+    }
+    for task, want in expected.items():
+        got = tasks.run_report_task(spark, task, f"{scratch}/in", f"{scratch}/out{task}", line_pattern=dated, **settings)
+        assert [r.line for r in got.orderBy("line_no").collect()] == want
+    records = parse_log_records(spark.read.parquet(f"{scratch}/in"), dated)
+    both = tasks.write_all_reports(records, {t: f"{scratch}/all{t}" for t in expected}, **settings).collect()
+    assert {t: [r.line for r in both if r.task == t] for t in expected} == expected
+
+
+def test_task_1_line_without_a_comma_is_set_aside(spark):
+    lines = spark.createDataFrame([(1, "p", 1, "no comma"), (1, "p", 2, "a,INFO,3")], "report_id bigint, part_name string, line_no bigint, line string")
+    reports = spark.createDataFrame([(1, 1, None)], "report_id bigint, task int, level string")
+    classified = classify_report_lines(lines, reports)
+    assert [r.valid for r in classified.orderBy("line_no").collect()] == [False, True]
+    assert [r.line for r in quarantined_lines(classified).collect()] == ["no comma"]

@@ -39,13 +39,20 @@ def test_gap_sessions_match_brute_force(spark):
             t += rng.choice([0, 1_000, 30_000, 59_000, 60_000, 61_000, 3_600_000, 7_300_000])
             times.setdefault(key, []).append(t)
             rows.append((key, t))
-    df = spark.createDataFrame(rows, "k string, t bigint").groupBy("k", "t").agg(F.count(F.lit(1)).alias("n"))
-    sessions = gap_sessions(df, ["k"], "t", 60_000, bucket_ms=600_000)
-    got = {
-        (r.k, r.session_ms, r.end)
-        for r in sessions.groupBy("k", "session_ms").agg(F.max("t").alias("end")).collect()
-    }
-    assert got == brute_sessions(times, 60_000)
+    df = spark.createDataFrame([(k, t, 2) for k, t in rows], "k string, t bigint, two int")
+    sessions = gap_sessions(df, ["k"], "t", 60_000, ["two"], bucket_ms=600_000).collect()
+    assert {(r.k, r.first_ms, r.last_ms) for r in sessions} == brute_sessions(times, 60_000)
+    assert sum(r.n for r in sessions) == len(rows) and all(r.two == 2 * r.n for r in sessions)
+
+
+def test_templates_need_no_round_limit_and_no_lone_wildcards(spark):
+    # Made-up messages whose 24 words all vary, three at a time.
+    words = [[f"{c}{chr(97 + i)}" for i in range(24)] for c in "xyz"]
+    messages = [" ".join(words[(i == at) * v][i] for i in range(24)) for at in range(24) for v in range(3)]
+    messages += ["p q r", "p q s", "p q t", "p u r", "p v r"]
+    got = {r.template: r.records for r in mining.mine_message_templates(spark.createDataFrame([(m,) for m in messages], "message string")).collect()}
+    assert sum(got.values()) == len(messages)
+    assert all(n >= 3 for template, n in got.items() if "<*>" in template)
 
 
 def test_template_mining_merges_variants(spark):
@@ -80,20 +87,30 @@ def test_baseline_flags_a_spike(spark):
     assert got == [("2024-03-05", "09:00:00 - 09:04:59", "high")]
 
 
-def test_level_model_learns_a_signal(spark):
+def test_lost_levels_are_recovered(spark):
     rng = random.Random(5)
     words = {"ERROR": "failed exception timeout", "INFO": "completed started ok", "WARN": "slow retry degraded"}
-    rows = []
+    rows, truth = [], {}
     for i in range(3000):
         level = rng.choice(list(words))
         text = " ".join(rng.sample(words[level].split(), 2) + ["request", "user"])
-        rows.append((1, i, level, text))
-    df = spark.createDataFrame(rows, "file_id bigint, byte_offset bigint, level string, message string")
-    train, test = mining.split_by_key(df)
-    model = mining.train_level_model(train)
-    quality = mining.evaluate_level_model(model, test).collect()
-    assert quality[0].accuracy > 0.95
-    assert quality[0].baseline_accuracy < 0.5
+        truth[i] = level
+        rows.append((i, rng.choice([None, "", level, level, level]), text))
+    rows += [(3000, None, None), (3001, "INFO", None)]
+    schema = "record_id bigint, level string, message string"
+    got = mining.recover_levels(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(r.record_id for r in got) == [i for i, level, _ in rows if not level]
+    right = [truth[r.record_id] == r.predicted_level for r in got if r.record_id < 3000]
+    assert sum(right) > 0.95 * len(right)
+    assert got[0].accuracy > 0.95 and got[0].baseline_accuracy < 0.5
+    lost = mining.recover_levels(spark.createDataFrame([(1, None, "text")], schema)).collect()
+    assert [(r.record_id, r.predicted_level, r.accuracy) for r in lost] == [(1, None, None)]
+
+
+def test_no_records_give_no_clusters(spark):
+    none = spark.createDataFrame([], "ts_text string, level string, message string")
+    out = mining.cluster_interval_profiles(mining.interval_profiles(none))
+    assert out.count() == 0 and {"cluster", "distance", "unusual"} <= set(out.columns)
 
 
 def test_baseline_needs_two_days(spark):
