@@ -7,6 +7,8 @@ of its words one after the other.
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,11 +21,24 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# The same for texts of ASCII and the Latin letters up to U+024F only, in the faster
+# standard engine, with the classes spelled out.
+_LATIN = "\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_IS_LATIN = re.compile(f"[\\x00-\\x7f{_LATIN}]*")
+_LETTER, _SPACE = f"A-Za-z{_LATIN}", r" \t\n\r\x0b\x0c"
+_LATIN_SPLIT = re.compile(
+    f"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[0-9]+| ?[^{_SPACE}{_LETTER}0-9]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
 # Entries a process keeps; the cache starts anew when full. Longer words are not kept.
-MAX_WORDS = 250_000
+MAX_WORDS = 750_000
 MAX_WORD_CHARS = 100
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text; joined, they are the text."""
+    return (_LATIN_SPLIT if _IS_LATIN.fullmatch(text) else SPLIT).findall(text)
+
+
 class WordEncoder(dict):
     """Maps words to their ids as little-endian 32-bit integers; subclasses encode the missing ones."""
 
@@ -47,7 +62,7 @@ class WordEncoder(dict):
         """Ids of a whole text; strings of special tokens become those tokens."""
         parts = self.special_split.split(text) if self.special_split else [text]
         return b"".join(
-            self.special[part].to_bytes(4, "little") if part in self.special else self.encode_words(SPLIT.findall(part))
+            self.special[part].to_bytes(4, "little") if part in self.special else self.encode_words(split_words(part))
             for part in parts
         )
 
@@ -62,13 +77,17 @@ class LibraryEncoder(WordEncoder):
         self.tokenizer.no_padding()
 
     def encode_words(self, words: list[str]) -> bytes:
-        missing = list({word for word in words if word not in self})
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        new = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(missing, encoded, strict=True)}
-        out = b"".join([self.get(word) or new.get(word, b"") for word in words])
-        for word, ids in new.items():
-            self.keep(word, ids)
-        return out
+        found = list(map(self.get, words))
+        if None in found:
+            places = [i for i, ids in enumerate(found) if ids is None]
+            missing = list({words[i] for i in places})
+            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
+            new = {word: array("I", e.ids).tobytes() for word, e in zip(missing, encoded, strict=True)}
+            for i in places:
+                found[i] = new[words[i]]
+            for word, ids in new.items():
+                self.keep(word, ids)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)
