@@ -65,7 +65,8 @@ class Pieces:
     def find(self, words: list[bytes]) -> tuple[np.ndarray, dict[int, np.ndarray]]:
         """Sizes of the words and, per piece length, the piece at each place of each word (`n`: none)."""
         sizes = np.array([len(w) for w in words])
-        rows = np.frombuffer(b"".join(w.ljust(int(sizes.max()), b"\0") for w in words), np.uint8).reshape(len(words), -1)
+        width = int(sizes.max())
+        rows = np.frombuffer(b"".join([w.ljust(width, b"\0") for w in words]), np.uint8).reshape(len(words), -1)
         found = {}
         for length in range(1, min(PIECE_BYTES, rows.shape[1]) + 1):
             hashes = self._hashes(rows, length)
@@ -127,20 +128,23 @@ class LanguageModel:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_state": {}}
 
-    def score(self, text: str) -> np.ndarray | None:
-        """Log probability of a text in each language; None without letters."""
+    def score(self, texts: list[str]) -> list[np.ndarray | None]:
+        """Log probability of each text in each language; None without letters.
+
+        Words not seen before are scored together, so pass many texts at once.
+        """
         if not self._state:
             self._state |= {"pieces": Pieces(self.rank_lines), "table": _with_none(self.probabilities)}
             self._clear()
-        places = self._state["places"]
-        parts = word_parts(text)
-        missing = list({part for part in parts if part not in places})
-        if len(places) + len(missing) > CACHED_WORDS:
+        parts = [word_parts(text) for text in texts]
+        if len(self._state["places"]) > CACHED_WORDS:
             self._clear()
-            places, missing = self._state["places"], list(set(parts))
+        places = self._state["places"]
+        missing = list({part for own in parts for part in own if part not in places})
         for at in range(0, len(missing), 4096):
             self._add(missing[at : at + 4096])
-        return self._state["scores"][[places[part] for part in parts]].sum(0) if parts else None
+        scores = self._state["scores"]
+        return [scores[[places[part] for part in own]].sum(0) if own else None for own in parts]
 
     def _clear(self) -> None:
         self._state |= {"places": {}, "scores": np.zeros((1024, len(self.languages)))}
@@ -218,9 +222,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = [], []
-            for text in batch.column(1):
-                logs = model.score(text.as_py() or "") if model.languages else None
+            names, scores, found = [], [], []
+            for at in range(0, batch.num_rows, 256):
+                texts = [text or "" for text in batch.column(1).slice(at, 256).to_pylist()]
+                found += model.score(texts) if model.languages else [None] * len(texts)
+            for logs in found:
                 if logs is None:
                     names.append(UNDETERMINED)
                     scores.append(0.0)
