@@ -85,8 +85,9 @@ class LibraryEncoder(WordEncoder):
             new = {word: array("I", e.ids).tobytes() for word, e in zip(missing, encoded, strict=True)}
             for i in places:
                 found[i] = new[words[i]]
-            for word, ids in new.items():
-                self.keep(word, ids)
+            if len(self) + len(new) > MAX_WORDS:
+                self.clear()
+            self.update({word: ids for word, ids in new.items() if len(word) <= MAX_WORD_CHARS})
         return b"".join(found)
 
 
