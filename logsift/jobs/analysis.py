@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.jobs.reports import RECORD_COLUMNS, load_records
 from logsift.jobs.sql import SEARCH_PATTERN_RE2, interval_sql, records_cte
-from logsift.operators.files import attach_file_attributes
-from logsift.operators.records import filter_level, filter_message_pattern, parse_log_records
+from logsift.operators.records import parse_log_records
 from logsift.plans import analysis as plans
 from logsift.session import spread_for_parsing
 from logsift.sources.tables import read_log_files, read_log_lines
@@ -85,9 +84,7 @@ def interval_width_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def busiest_intervals_by_host_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Task 2 per host, ranked within each host."""
-    records = filter_message_pattern(filter_level(load_records(spark, tables_dir), "ERROR"))
-    with_host = attach_file_attributes(records.select("file_id", "level", "ts_text", "message"), read_log_files(spark, tables_dir), ["host"])
-    return plans.busiest_intervals_by_host(with_host)
+    return plans.busiest_intervals_by_host(load_records(spark, tables_dir), read_log_files(spark, tables_dir))
 
 
 def approx_distinct_threads_per_interval_job(spark: SparkSession, tables_dir: str) -> DataFrame:

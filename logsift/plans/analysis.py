@@ -25,7 +25,8 @@ from logsift.functions.patterns import (
     TIME_FORMAT,
 )
 from logsift.functions.text import all_matches
-from logsift.operators.aggregates import busiest_first, sort_report, with_position
+from logsift.operators.aggregates import busiest_first, count_by_key, sort_report, with_position
+from logsift.operators.files import attach_file_attributes
 from logsift.operators.records import filter_level, filter_message_pattern
 from logsift.plans.reports import interval_counts
 from logsift.session import bounded_broadcast, cut_lineage
@@ -239,9 +240,17 @@ def interval_width_sweep(
     return sort_report(out, "interval_seconds", "time_interval", "level")
 
 
-def busiest_intervals_by_host(with_host: DataFrame, level: str = REPORT_LEVEL, pattern: str = SEARCH_PATTERN) -> DataFrame:
-    """Task 2 per host, with each interval's position within its host."""
-    counts = interval_counts(filter_level(with_host, level), ("host",), pattern)
+def busiest_intervals_by_host(
+    records: DataFrame, files: DataFrame, level: str = REPORT_LEVEL, pattern: str = SEARCH_PATTERN
+) -> DataFrame:
+    """Task 2 per host, with each interval's position within its host.
+
+    Records are counted per file before the listing `files` gives the files their
+    hosts, so the join sees one row per file and interval. Records of unlisted
+    files count under a null host.
+    """
+    per_file = interval_counts(filter_level(records, level), ("file_id",), pattern)
+    counts = count_by_key(attach_file_attributes(per_file, files, ["host"]), ["host", "time_interval"], weight="n")
     ranked = with_position(counts, busiest_first(), partition_by=["host"])
     return ranked.select("host", "time_interval", "n", "position").orderBy(F.col("host").asc_nulls_first(), "position")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from conftest import tables_dir
 from logsift.jobs.reports import load_records
 from logsift.operators.files import attach_file_attributes, skipped_by_folder_read
+from logsift.plans.analysis import busiest_intervals_by_host
 from logsift.sources.tables import read_log_files
 
 
@@ -31,6 +32,20 @@ def test_hot_and_unlisted_files(spark):
     assert counts == {(1, "web-01"): 500, (2, "web-02"): 1, (3, None): 1}
 
 
+def test_files_of_one_host_are_counted_together(spark):
+    # Made-up records: files 1 and 2 belong to one host, file 3 is not listed.
+    hits = [(1, "10:00:01.000"), (2, "10:04:59.999"), (2, "10:05:00.000"), (3, "10:00:00.000"), (None, "10:00:00.000")]
+    rows = [(f, t, "ERROR", "a hit") for f, t in hits] + [(1, "10:05:00.000", "WARN", "a hit"), (1, "10:05:00.000", "ERROR", "none")]
+    records = spark.createDataFrame(rows, "file_id bigint, ts_text string, level string, message string")
+    files = spark.createDataFrame([(1, "web-01"), (2, "web-01")], "file_id bigint, host string")
+    got = [tuple(r) for r in busiest_intervals_by_host(records, files, pattern="hit").collect()]
+    assert got == [
+        (None, "10:00:00 - 10:04:59", 2, 1),
+        ("web-01", "10:00:00 - 10:04:59", 2, 1),
+        ("web-01", "10:05:00 - 10:09:59", 1, 2),
+    ]
+
+
 def test_folder_read_skips(spark):
     paths = [
         "/data/logs/day=2024-03-07/web-03/b0000012/app.1.log.gz",
