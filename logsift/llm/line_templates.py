@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsift.llm.tables import map_arrow, stored
+from logsift.llm.tables import map_arrow, stored, with_maybe
 from logsift.llm.words import TextBlock, mix, text_blocks
 from logsift.session import bounded_broadcast
 
@@ -38,7 +38,10 @@ _DIGITS[48:58] = True
 
 
 def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
-    """Lines with at least `MIN_WORDS` words: text, number, leaf, line hash and word hashes."""
+    """Lines with at least `MIN_WORDS` words: text, number, leaf, line hash and word hashes.
+
+    `all_words` counts the words in all such lines of the text.
+    """
     words = block.hasher()(block.start, block.end)
     digits = block.totals(_DIGITS[block.data])
     words[digits[block.end] > digits[block.start]] = 0
@@ -57,12 +60,14 @@ def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
     leaf = np.add.reduceat(leading, first) if len(first) else leading
     first, size = first[long_enough], size[long_enough]
     codes = (words >> np.uint64(32)).astype("<u4")
+    row = block.row[first]
     return {
-        "row": block.row[first],
+        "row": row,
         "number": number[first],
         "leaf": mix(leaf[long_enough] + mix(size.astype(np.uint64))).view(np.int64),
         "line": mix(sums[long_enough] + size.astype(np.uint64)).view(np.int64),
         "n_words": size,
+        "all_words": np.bincount(row, size, block.n_rows).astype(np.int64)[row],
         "words": [codes[a : a + n].tobytes() for a, n in zip(first.tolist(), size.tolist(), strict=True)],
     }
 
@@ -137,49 +142,60 @@ def _templates(lines: DataFrame) -> DataFrame:
     return joined.select("line", F.coalesce("merged", "template").alias("template"))
 
 
-def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """`docs` (with a text column) without lines whose template is in `min_texts` different texts.
-
-    Adds `n_lines` and `n_dropped`; other columns are unchanged. Lines of fewer than
-    three words always stay, and so do texts that consist of recurring lines almost
-    entirely. Equal texts count once, so copies of a document do not make its lines
-    recur. Null and empty texts stay as they are.
-    """
+def _read_lines(docs: DataFrame, columns: str) -> DataFrame:
+    """The lines of all texts, with `text_id` and those of their properties that the schema `columns` names."""
+    names = [column.split()[0] for column in columns.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, block in text_blocks(batch.column(1)):
                 found = parse_lines(block)
-                texts = batch.column(0).slice(at, block.n_rows).take(pa.array(found.pop("row")))
-                yield pa.RecordBatch.from_arrays([texts, *map(pa.array, found.values())], ["text_id", *found])
-
-    text_id = F.xxhash64("text")
-    rows = docs.select(text_id.alias("text_id"), docs["text"]).where("text is not null")
-    schema = "text_id long, number long, leaf long, line long, n_words long, words binary"
-    lines = stored(map_arrow(rows, run, schema), "lines")
-    in_texts = stored(lines.select("leaf", "line", "text_id").distinct(), "line-texts")
-    # Only leaves that hold enough different texts can hold a recurring template.
-    leaves = in_texts.groupBy("leaf").agg(F.count("*").alias("texts"), F.min("line").alias("a"), F.max("line").alias("b"))
-    leaves = stored(leaves.where(F.col("texts") >= min_texts), "leaves")
-    mixed = leaves.where("a <> b").select("leaf")
-    distinct = in_texts.join(mixed, "leaf", "left_semi").select("line").distinct()
-    words = lines.join(stored(distinct, "mixed-lines"), "line").groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
-    single = leaves.where("a = b").select(F.col("a").alias("line"), F.col("a").alias("template"))
-    named = stored(_templates(stored(words, "line-words")).unionByName(single), "line-templates")
-    of_text = stored(in_texts.join(named, "line").select("template", "text_id").distinct(), "template-texts")
+                texts = batch.column(0).slice(at, block.n_rows).take(pa.array(found["row"]))
+                yield pa.RecordBatch.from_arrays([texts, *(pa.array(found[name]) for name in names)], ["text_id", *names])
+
+    rows = docs.select(F.xxhash64("text").alias("text_id"), docs["text"]).where("text is not null")
+    return map_arrow(rows, run, f"text_id long, {columns}")
+
+
+def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
+    """`docs` (with a text column) without lines whose template is in `min_texts` different texts.
+
+    Adds `n_lines` and `n_dropped`, in place of columns of these names; other columns
+    are unchanged. Lines of fewer than three words always stay, and so do texts that
+    consist of recurring lines almost entirely. Equal texts count once, so copies of a
+    document do not make its lines recur. Null and empty texts stay as they are.
+    """
+    lines = _read_lines(docs, "number long, leaf long, line long, n_words long, all_words long")
+    lines = stored(lines.distinct(), "lines")
+    # Only leaves that hold enough different texts can hold a recurring template. Lines
+    # of other leaves that pass the filter change nothing, as texts are counted again.
+    leaves = lines.groupBy("leaf").agg(F.count_distinct("text_id").alias("texts")).where(F.col("texts") >= min_texts)
+    leaves = stored(leaves.select("leaf"), "leaves")
+    shared = stored(with_maybe(lines, leaves, "leaf").where("maybe").drop("maybe"), "shared-lines")
+    # The words are read from the texts again, so that those of most lines are never stored.
+    words = with_maybe(_read_lines(docs, "leaf long, line long, words binary"), leaves, "leaf").where("maybe")
+    words = words.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
+    named = stored(_templates(stored(words, "line-words")), "line-templates")
+    of_text = shared.join(named, "line").select("template", "text_id").distinct()
     recurring = of_text.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts)
-    recurring = stored(named.join(stored(recurring.select("template"), "recurring"), "template").select("line"), "recurring")
-
-    sizes = lines.select("text_id", "number", "n_words", "line").distinct()
-    dropped = stored(sizes.join(recurring, "line").select("text_id", "number", "n_words"), "dropped")
-    dropped = dropped.groupBy("text_id").agg(F.collect_list("number").alias("numbers"), F.sum("n_words").alias("dropped_words"))
-    totals = lines.select("text_id", "number", "n_words").distinct().groupBy("text_id").agg(F.sum("n_words").alias("all_words"))
-    dropped = dropped.join(totals, "text_id").where(F.col("dropped_words") <= MAX_DROPPED_SHARE * F.col("all_words"))
-    dropped = stored(dropped.select(F.col("text_id").alias("_text_id"), F.col("numbers").alias("_numbers")), "dropped")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_numbers", i.cast("long")))
-    joined = docs.withColumn("_text_id", text_id).join(dropped, "_text_id", "left")
-    return joined.select(
-        *(F.coalesce(F.when(F.col("_numbers").isNotNull(), F.array_join(kept, "\n")), docs["text"]).alias("text") if name == "text" else docs[name] for name in docs.columns),
-        F.coalesce(F.size(F.split(docs["text"], "\n")), F.lit(0)).alias("n_lines"),
-        F.when(F.col("_numbers").isNotNull(), F.size("_numbers")).otherwise(0).alias("n_dropped"),
-    )
+    recurring = stored(named.join(recurring, "template").select("line"), "recurring")
+
+    dropped = shared.join(recurring, "line").groupBy("text_id", "all_words")
+    dropped = dropped.agg(F.collect_list("number").alias("numbers"), F.sum("n_words").alias("dropped_words"))
+    dropped = dropped.where(F.col("dropped_words") <= MAX_DROPPED_SHARE * F.col("all_words"))
+    dropped = stored(dropped.select("text_id", "numbers"), "dropped")
+
+    # Only texts that lose lines are shuffled. Their number grows with the documents, so
+    # they are joined by sorting at every size.
+    rows = with_maybe(docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_id")), dropped, "text_id")
+    changed = rows.where("maybe").join(dropped.hint("merge"), "text_id", "left").select("doc", "numbers")
+    rows = changed.unionByName(rows.where("not maybe").select("doc", F.lit(None).cast("array<long>").alias("numbers")))
+    text, numbers = F.col("doc")["text"], F.col("numbers")
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(numbers, i.cast("long")))
+    new = {
+        "text": F.when(numbers.isNotNull(), F.array_join(kept, "\n")).otherwise(text),
+        "n_lines": F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)),
+        "n_dropped": F.coalesce(F.array_size(numbers), F.lit(0)),
+    }
+    old = {name: F.col("doc")[name] for name in docs.columns}
+    return rows.select(*(column.alias(name) for name, column in (old | new).items()))

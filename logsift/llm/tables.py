@@ -7,7 +7,8 @@ import shutil
 import tempfile
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logsift.session import fresh_dir
@@ -29,6 +30,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Bits of the filter that `with_maybe` broadcasts: at most a million rows of 64 bits.
+FILTER_BITS = 1 << 26
+
+
+def with_maybe(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """`rows` with a boolean `maybe`: false only where column `name` is not in that of `keys`.
+
+    The keys set bits of a filter whose size is fixed, so it can be broadcast however
+    many keys there are; more keys only let more other rows pass. Rows ruled out here
+    need not be shuffled to find out that they have no partner.
+    """
+
+    def place(frame: DataFrame) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(frame[name]), F.lit(FILTER_BITS))
+        return F.shiftright(at, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))
+
+    cell, bit = place(keys)
+    cells = keys.groupBy(cell.alias("_cell")).agg(F.bit_or(bit).alias("_bits"))
+    cell, bit = place(rows)
+    found = rows.withColumn("_cell", cell).withColumn("_bit", bit).join(F.broadcast(cells), "_cell", "left")
+    maybe = F.coalesce(F.col("_bits").bitwiseAND(F.col("_bit")) != 0, F.lit(False))
+    return found.withColumn("maybe", maybe).drop("_cell", "_bit", "_bits")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
