@@ -32,7 +32,8 @@ ROUNDS = 3
 # Longer words are scored in parts of this many bytes, so that probabilities stay in range.
 WORD_BYTES = 32
 PIECE_BYTES = 12
-CACHED_WORDS = 200_000
+# Scores of words are kept until the words have about this many characters together.
+CACHED_CHARACTERS = 4_000_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,11 +44,13 @@ class Pieces:
     def __init__(self, rank_lines: list[bytes]):
         tokens = {base64.b64decode(line.split()[0]) for line in rank_lines if line.strip()}
         tokens |= {bytes([b]) for b in range(256)}
-        tokens = sorted(t for t in tokens if len(t) == 1 or (len(t) <= PIECE_BYTES and self._is_letters(t)))
-        hashes = np.array([self._hashes(np.frombuffer(t, np.uint8)[None], len(t))[0, 0] for t in tokens])
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        self.n = len(order)
+        tokens = [t for t in tokens if len(t) == 1 or (len(t) <= PIECE_BYTES and self._is_letters(t))]
+        hashes = []
+        for length in range(1, PIECE_BYTES + 1):
+            rows = np.frombuffer(b"".join(t for t in tokens if len(t) == length), np.uint8).reshape(-1, length)
+            hashes.append(self._hashes(rows, length)[:, 0])
+        self.hashes = np.sort(np.concatenate(hashes))
+        self.n = len(self.hashes)
 
     @staticmethod
     def _is_letters(token: bytes) -> bool:
@@ -136,18 +139,41 @@ class LanguageModel:
         if not self._state:
             self._state |= {"pieces": Pieces(self.rank_lines), "table": _with_none(self.probabilities)}
             self._clear()
-        parts = [word_parts(text) for text in texts]
-        if len(self._state["places"]) > CACHED_WORDS:
+        state = self._state
+        if state["characters"] > CACHED_CHARACTERS:
             self._clear()
-        places = self._state["places"]
-        missing = list({part for own in parts for part in own if part not in places})
-        for at in range(0, len(missing), 4096):
-            self._add(missing[at : at + 4096])
-        scores = self._state["scores"]
-        return [scores[[places[part] for part in own]].sum(0) if own else None for own in parts]
+        # Anything between two spaces is looked up whole; only what is new is cut into words.
+        runs = [text.lower().split() for text in texts]
+        missing = list(set().union(*runs) - state["runs"].keys())
+        if missing:
+            self._add_runs(missing)
+        sums, find = state["sums"], state["runs"].__getitem__
+        rows = [np.fromiter(map(find, own), np.int64, len(own)) for own in runs]
+        return [sums[own].sum(0) if own.any() else None for own in rows]
 
     def _clear(self) -> None:
-        self._state |= {"places": {}, "scores": np.zeros((1024, len(self.languages)))}
+        # Row 0 of the sums is for what holds no letter.
+        empty = np.zeros((1, len(self.languages)))
+        self._state |= {"places": {}, "scores": np.zeros((1024, len(self.languages))), "runs": {}, "sums": empty, "characters": 0}
+
+    def _add_runs(self, runs: list[str]) -> None:
+        """Keep the score of each of `runs`, the sum over its words."""
+        state = self._state
+        parts = [word_parts(run) for run in runs]
+        # Words of like length share a table without much padding.
+        missing = sorted({part for own in parts for part in own} - state["places"].keys(), key=len)
+        for at in range(0, len(missing), 1024):
+            self._add(missing[at : at + 1024])
+        sizes = np.array([len(own) for own in parts])
+        lettered = sizes > 0
+        number = np.cumsum(lettered)
+        new = np.zeros((int(number[-1]), len(self.languages)))
+        places = [state["places"][part] for own in parts for part in own]
+        np.add.at(new, np.repeat(number - 1, sizes), state["scores"][places])
+        rows = np.where(lettered, number - 1 + len(state["sums"]), 0)
+        state["runs"].update(zip(runs, rows.tolist(), strict=True))
+        state["sums"] = np.concatenate((state["sums"], new))
+        state["characters"] += sum(map(len, runs))
 
     def _add(self, words: list[bytes]) -> None:
         sizes, found = self._state["pieces"].find(words)
@@ -195,8 +221,10 @@ def fit_languages(labelled: DataFrame, vocabulary_file: str, texts_per_language:
             for batch in batches:
                 names, found, n = (column.to_pylist() for column in batch.columns)
                 own = np.array([languages.index(name) for name in names])
+                sizes = np.array([len(word) for word in found])
                 for at in np.unique(own):
                     chosen = np.flatnonzero(own == at)
+                    chosen = chosen[np.argsort(sizes[chosen])]
                     for part in np.array_split(chosen, len(chosen) // 4096 + 1):
                         weights = np.array([n[i] for i in part], float)
                         totals[:, at] += expected_counts(pieces, [found[i] for i in part], weights, probabilities[:, at])
