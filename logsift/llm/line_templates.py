@@ -4,7 +4,8 @@ Lines are parsed with a tree of fixed depth: by their number of words, then by
 their first words. Words that hold a digit are variable fields and count as equal.
 Within a leaf, lines that agree in most places form a template, in which the places
 where they differ are variable too. A template found in several different texts is
-boilerplate or a passage copied around, and its lines are dropped.
+boilerplate or a passage copied around, and its lines are dropped. Near copies of a
+text count as one text, so what only they share stays in all of them.
 
 A leaf with very many different lines is parsed in blocks, and then the blocks'
 templates are parsed like lines, so no task holds more than a block.
@@ -20,17 +21,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.tables import map_arrow, stored, with_maybe
-from logsift.llm.words import TextBlock, mix, text_blocks
+from logsift.llm.words import TextBlock, mix, text_blocks, window_hashes
 from logsift.session import bounded_broadcast
 
 LEADING_WORDS = 3
 MIN_WORDS = 3
 MIN_TEXTS = 3
 SIMILARITY = 0.8
-# A text that consists of recurring lines to a larger part is a copy of another
-# text, not a carrier of boilerplate, and stays as it is.
-MAX_DROPPED_SHARE = 0.8
 BLOCK_LINES = 200
+SKETCH = 128
+# Two texts are near copies if they have this share of all their word pairs in common.
+# Word pairs outlast scattered edits, while texts that only share boilerplate differ in
+# whole stretches.
+COPY_SHARE = 0.55
 
 _VARIABLE = np.uint32(0)
 _DIGITS = np.zeros(256, bool)
@@ -38,10 +41,7 @@ _DIGITS[48:58] = True
 
 
 def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
-    """Lines with at least `MIN_WORDS` words: text, number, leaf, line hash and word hashes.
-
-    `all_words` counts the words in all such lines of the text.
-    """
+    """Lines with at least `MIN_WORDS` words: text, number, leaf, line hash and word hashes."""
     words = block.hasher()(block.start, block.end)
     digits = block.totals(_DIGITS[block.data])
     words[digits[block.end] > digits[block.start]] = 0
@@ -60,14 +60,11 @@ def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
     leaf = np.add.reduceat(leading, first) if len(first) else leading
     first, size = first[long_enough], size[long_enough]
     codes = (words >> np.uint64(32)).astype("<u4")
-    row = block.row[first]
     return {
-        "row": row,
+        "row": block.row[first],
         "number": number[first],
         "leaf": mix(leaf[long_enough] + mix(size.astype(np.uint64))).view(np.int64),
         "line": mix(sums[long_enough] + size.astype(np.uint64)).view(np.int64),
-        "n_words": size,
-        "all_words": np.bincount(row, size, block.n_rows).astype(np.int64)[row],
         "words": [codes[a : a + n].tobytes() for a, n in zip(first.tolist(), size.tolist(), strict=True)],
     }
 
@@ -157,15 +154,80 @@ def _read_lines(docs: DataFrame, columns: str) -> DataFrame:
     return map_arrow(rows, run, f"text_id long, {columns}")
 
 
+def sketch_texts(block: TextBlock) -> np.ndarray:
+    """Per text, one byte for each of `SKETCH` groups of its word pairs; 0 marks an empty group.
+
+    The bytes come from the smallest hash of a group, so the share of equal bytes
+    estimates the share of word pairs that two texts have in common.
+    """
+    pairs = window_hashes(block.hasher()(block.start, block.end), 2)
+    inside = block.row[1:] == block.row[:-1]
+    row, pairs = block.row[1:][inside], pairs[: len(inside)][inside]
+    none = np.uint64(0xFFFFFFFFFFFFFFFF)
+    least = np.full(block.n_rows * SKETCH, none)
+    np.minimum.at(least, row * SKETCH + (pairs % np.uint64(SKETCH)).astype(np.int64), pairs >> np.uint64(8))
+    codes = np.where(least == none, np.uint64(0), mix(least) % np.uint64(255) + np.uint64(1))
+    return codes.astype(np.uint8).reshape(-1, SKETCH)
+
+
+def _read_sketches(docs: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, block in text_blocks(batch.column(1)):
+                sketches = pa.array([sketch.tobytes() for sketch in sketch_texts(block)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, block.n_rows), sketches], ["text_id", "sketch"])
+
+    rows = docs.select(F.xxhash64("text").alias("text_id"), docs["text"]).where("text is not null")
+    return map_arrow(rows, run, "text_id long, sketch binary")
+
+
+def _unlike_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (key, least, sketch), keys in order: up to `least` rows a key, no two of them near copies."""
+    last, kept = None, []
+    for batch in batches:
+        chosen = []
+        keys, leasts, sketches = (column.to_pylist() for column in batch.columns)
+        for i, (key, least, sketch) in enumerate(zip(keys, leasts, sketches, strict=True)):
+            if key != last:
+                last, kept = key, []
+            if len(kept) == least:
+                continue
+            codes = np.frombuffer(sketch, np.uint8)
+            for other in kept:
+                filled = np.count_nonzero(codes | other)
+                if np.count_nonzero((codes == other) & (codes > 0)) >= COPY_SHARE * filled:
+                    break
+            else:
+                kept.append(codes)
+                chosen.append(i)
+        yield batch.take(pa.array(chosen, pa.int64()))
+
+
+def _recurring(held: DataFrame, docs: DataFrame) -> DataFrame:
+    """The keys of `held` (key, least, text_id) that `least` texts hold of which no two are near copies."""
+    held = stored(held.distinct(), "held")
+    often = held.groupBy("key", "least").agg(F.count("*").alias("texts")).where("texts >= least").select("key")
+    held = stored(held.join(often, "key"), "held-often")
+    texts = stored(held.select("text_id").distinct(), "holders")
+    sketches = with_maybe(_read_sketches(docs), texts, "text_id").where("maybe")
+    sketches = sketches.groupBy("text_id").agg(F.first("sketch").alias("sketch"))
+    rows = held.join(sketches, "text_id").select("key", "least", "sketch")
+    # Each task first keeps a few texts a key, so a key that very many texts hold stays small.
+    schema = "key long, least int, sketch binary"
+    rows = map_arrow(rows.sortWithinPartitions("key", "sketch"), _unlike_texts, schema)
+    rows = map_arrow(rows.repartition("key").sortWithinPartitions("key", "sketch"), _unlike_texts, schema)
+    return rows.groupBy("key", "least").agg(F.count("*").alias("texts")).where("texts >= least").select("key")
+
+
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """`docs` (with a text column) without lines whose template is in `min_texts` different texts.
 
     Adds `n_lines` and `n_dropped`, in place of columns of these names; other columns
-    are unchanged. Lines of fewer than three words always stay, and so do texts that
-    consist of recurring lines almost entirely. Equal texts count once, so copies of a
-    document do not make its lines recur. Null and empty texts stay as they are.
+    are unchanged. Lines of fewer than three words always stay. Equal texts and near
+    copies count once, so copies of a document do not make its lines recur. Null and
+    empty texts stay as they are.
     """
-    lines = _read_lines(docs, "number long, leaf long, line long, n_words long, all_words long")
+    lines = _read_lines(docs, "number long, leaf long, line long")
     lines = stored(lines.distinct(), "lines")
     # Only leaves that hold enough different texts can hold a recurring template. Lines
     # of other leaves that pass the filter change nothing, as texts are counted again.
@@ -176,14 +238,12 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     words = with_maybe(_read_lines(docs, "leaf long, line long, words binary"), leaves, "leaf").where("maybe")
     words = words.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
     named = stored(_templates(stored(words, "line-words")), "line-templates")
-    of_text = shared.join(named, "line").select("template", "text_id").distinct()
-    recurring = of_text.groupBy("template").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_texts)
+    held = shared.join(named, "line").select(F.col("template").alias("key"), F.lit(min_texts).alias("least"), "text_id")
+    recurring = _recurring(held, docs).withColumnRenamed("key", "template")
     recurring = stored(named.join(recurring, "template").select("line"), "recurring")
 
-    dropped = shared.join(recurring, "line").groupBy("text_id", "all_words")
-    dropped = dropped.agg(F.collect_list("number").alias("numbers"), F.sum("n_words").alias("dropped_words"))
-    dropped = dropped.where(F.col("dropped_words") <= MAX_DROPPED_SHARE * F.col("all_words"))
-    dropped = stored(dropped.select("text_id", "numbers"), "dropped")
+    dropped = shared.join(recurring, "line").groupBy("text_id").agg(F.collect_list("number").alias("numbers"))
+    dropped = stored(dropped, "dropped")
 
     # Only texts that lose lines are shuffled. Their number grows with the documents, so
     # they are joined by sorting at every size.

@@ -51,6 +51,16 @@ def test_copies_are_left_whole(spark):
     assert [row.text for row in got.collect()] == texts
 
 
+def test_near_copies_lose_the_same_boilerplate_and_nothing_else(spark):
+    rng = random.Random(6)
+    footer = "\n".join(prose(rng, 3))
+    body = "\n".join(prose(rng, 12))
+    near = [body.replace(body.split()[i * 9], "changed", 1) for i in range(4)]
+    others = ["\n".join(prose(rng, 9)) for _ in range(3)]
+    got = drop_recurring_lines(documents(spark, [f"{text}\n{footer}" for text in near + others])).orderBy("doc_id")
+    assert [row.text for row in got.collect()] == near + others
+
+
 def test_templates_generalise_places_that_differ():
     lines = [np.array(line, np.uint32) for line in ([1, 2, 3, 4, 5], [1, 2, 9, 4, 5], [1, 2, 7, 4, 6], [8, 8, 8, 8, 8])]
     chosen, templates = find_templates(lines)
