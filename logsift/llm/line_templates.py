@@ -35,7 +35,8 @@ SKETCH = 128
 # whole stretches.
 COPY_SHARE = 0.55
 
-_VARIABLE = np.uint32(0)
+# Stand for every word that holds a digit, and for the places in which a template's lines differ.
+_FIELD, _VARIABLE = np.uint32(0), np.uint32(0xFFFFFFFF)
 _DIGITS = np.zeros(256, bool)
 _DIGITS[48:58] = True
 
@@ -44,7 +45,7 @@ def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
     """Lines with at least `MIN_WORDS` words: text, number, leaf, line hash and word hashes."""
     words = block.hasher()(block.start, block.end)
     digits = block.totals(_DIGITS[block.data])
-    words[digits[block.end] > digits[block.start]] = 0
+    words[digits[block.end] > digits[block.start]] = _FIELD
     feeds = block.totals(block.data == 10)
     before = feeds[block.bounds[:-1]]
     number = feeds[block.start] - before[block.row]
@@ -59,7 +60,7 @@ def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
     leading = np.where(place < LEADING_WORDS, salted, np.uint64(0))
     leaf = np.add.reduceat(leading, first) if len(first) else leading
     first, size = first[long_enough], size[long_enough]
-    codes = (words >> np.uint64(32)).astype("<u4")
+    codes = np.minimum(words >> np.uint64(32), np.uint64(_VARIABLE - 1)).astype("<u4")
     return {
         "row": block.row[first],
         "number": number[first],
@@ -72,13 +73,14 @@ def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
 def find_templates(lines: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
     """Assign lines of one leaf to templates, in order, and return the templates.
 
-    A line joins the template it agrees with in most places, if these are enough; a
-    variable place agrees with every word. Else it starts a template.
+    A line joins the template it agrees with in most places, if these are enough. Else
+    it starts a template. A variable place agrees with nothing, so all lines of a
+    template agree with each other in enough places, however many they are.
     """
     chosen, n = [], 0
     templates = np.zeros((len(lines), len(lines[0])), np.uint32)
     for line in lines:
-        equal = (templates[:n] == line) | (templates[:n] == _VARIABLE)
+        equal = (templates[:n] == line) & (line != _VARIABLE)
         share = equal.mean(1)
         best = int(share.argmax()) if n else 0
         if n and share[best] >= SIMILARITY:

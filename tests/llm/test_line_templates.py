@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -64,8 +65,15 @@ def test_near_copies_lose_the_same_boilerplate_and_nothing_else(spark):
 def test_templates_generalise_places_that_differ():
     lines = [np.array(line, np.uint32) for line in ([1, 2, 3, 4, 5], [1, 2, 9, 4, 5], [1, 2, 7, 4, 6], [8, 8, 8, 8, 8])]
     chosen, templates = find_templates(lines)
-    assert chosen == [0, 0, 0, 1]
-    assert templates[0].tolist() == [1, 2, 0, 4, 0]
+    assert chosen == [0, 0, 1, 2]
+    assert templates[0].tolist() == [1, 2, line_templates._VARIABLE, 4, 5]
+
+
+def test_templates_do_not_loosen_with_each_line():
+    lines = [np.array(line, np.uint32) for line in ([2, 3, 4, 5, 6], [2, 3, 4, 9, 6], [2, 3, 4, 8, 7])]
+    for order in itertools.permutations(range(3)):
+        chosen = dict(zip(order, find_templates([lines[i] for i in order])[0], strict=True))
+        assert chosen[0] != chosen[2]
 
 
 def test_odd_and_empty_tables(spark):
