@@ -27,6 +27,8 @@ from logsift.session import bounded_broadcast
 LEADING_WORDS = 3
 MIN_WORDS = 3
 MIN_TEXTS = 3
+# Longer lines do not come about twice by chance, so two texts are enough for them.
+SHORT_WORDS = 50
 SIMILARITY = 0.8
 BLOCK_LINES = 200
 SKETCH = 128
@@ -66,6 +68,7 @@ def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
         "number": number[first],
         "leaf": mix(leaf[long_enough] + mix(size.astype(np.uint64))).view(np.int64),
         "line": mix(sums[long_enough] + size.astype(np.uint64)).view(np.int64),
+        "n_words": size,
         "words": [codes[a : a + n].tobytes() for a, n in zip(first.tolist(), size.tolist(), strict=True)],
     }
 
@@ -224,23 +227,27 @@ def _recurring(held: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """`docs` (with a text column) without lines whose template is in `min_texts` different texts.
 
+    For lines of more than `SHORT_WORDS` words, two texts are enough.
+
     Adds `n_lines` and `n_dropped`, in place of columns of these names; other columns
     are unchanged. Lines of fewer than three words always stay. Equal texts and near
     copies count once, so copies of a document do not make its lines recur. Null and
     empty texts stay as they are.
     """
-    lines = _read_lines(docs, "number long, leaf long, line long")
+    lines = _read_lines(docs, "number long, leaf long, line long, n_words long")
     lines = stored(lines.distinct(), "lines")
+    least = F.when(F.col("n_words") > SHORT_WORDS, min(min_texts, 2)).otherwise(min_texts)
     # Only leaves that hold enough different texts can hold a recurring template. Lines
     # of other leaves that pass the filter change nothing, as texts are counted again.
-    leaves = lines.groupBy("leaf").agg(F.count_distinct("text_id").alias("texts")).where(F.col("texts") >= min_texts)
+    leaves = lines.groupBy("leaf", least.alias("least")).agg(F.count_distinct("text_id").alias("texts"))
+    leaves = leaves.where("texts >= least")
     leaves = stored(leaves.select("leaf"), "leaves")
     shared = stored(with_maybe(lines, leaves, "leaf").where("maybe").drop("maybe"), "shared-lines")
     # The words are read from the texts again, so that those of most lines are never stored.
     words = with_maybe(_read_lines(docs, "leaf long, line long, words binary"), leaves, "leaf").where("maybe")
     words = words.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
     named = stored(_templates(stored(words, "line-words")), "line-templates")
-    held = shared.join(named, "line").select(F.col("template").alias("key"), F.lit(min_texts).alias("least"), "text_id")
+    held = shared.join(named, "line").select(F.col("template").alias("key"), least.alias("least"), "text_id")
     recurring = _recurring(held, docs).withColumnRenamed("key", "template")
     recurring = stored(named.join(recurring, "template").select("line"), "recurring")
 

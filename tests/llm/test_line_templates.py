@@ -62,6 +62,14 @@ def test_near_copies_lose_the_same_boilerplate_and_nothing_else(spark):
     assert [row.text for row in got.collect()] == near + others
 
 
+def test_two_texts_are_enough_for_long_lines(spark):
+    rng = random.Random(7)
+    long, short = " ".join(prose(rng, 9)), prose(rng, 1)[0]
+    own = ["\n".join(prose(rng, 20)) for _ in range(2)]
+    got = drop_recurring_lines(documents(spark, [f"{long}\n{text}\n{short}" for text in own] * 3)).orderBy("doc_id")
+    assert [row.text for row in got.collect()] == [f"{text}\n{short}" for text in own] * 3
+
+
 def test_templates_generalise_places_that_differ():
     lines = [np.array(line, np.uint32) for line in ([1, 2, 3, 4, 5], [1, 2, 9, 4, 5], [1, 2, 7, 4, 6], [8, 8, 8, 8, 8])]
     chosen, templates = find_templates(lines)
