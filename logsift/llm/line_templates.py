@@ -1,24 +1,30 @@
 """Dropping lines that recur across documents, found as log-style templates.
 
-Lines are parsed with a tree of fixed depth: by their number of words, then by
+Lines, and the sentences in them, are parsed with a tree of fixed depth: by their number of words, then by
 their first words. Words that hold a digit are variable fields and count as equal.
 Within a leaf, lines that agree in most places form a template, in which the places
 where they differ are variable too. A template found in several different texts is
 boilerplate or a passage copied around, and its lines are dropped. Near copies of a
 text count as one text, so what only they share stays in all of them.
 
+A passage may start or end inside a sentence. Runs of more than `SHORT_WORDS` equal words
+are therefore dropped too, wherever they stand. Every such run holds the smallest hash of
+its shorter runs, so texts that share one are found by a few hashes each.
+
 A leaf with very many different lines is parsed in blocks, and then the blocks'
 templates are parsed like lines, so no task holds more than a block.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from logsift.llm.tables import map_arrow, stored, with_maybe
 from logsift.llm.words import TextBlock, mix, text_blocks, window_hashes
@@ -41,38 +47,66 @@ COPY_SHARE = 0.55
 _FIELD, _VARIABLE = np.uint32(0), np.uint32(0xFFFFFFFF)
 _DIGITS = np.zeros(256, bool)
 _DIGITS[48:58] = True
+_SENTENCE_END = np.zeros(256, bool)
+_SENTENCE_END[list(b".!?")] = True
+
+
+def _spans(first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """Runs of words as single integers: the position of the first word, and how many there are."""
+    return (first.astype(np.int64) << 32) + size
 
 
 def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
-    """Lines with at least `MIN_WORDS` words: text, number, leaf, line hash and word hashes."""
+    """Lines and their sentences of at least `MIN_WORDS` words: text, span, leaf, line hash and word hashes."""
     words = block.hasher()(block.start, block.end)
     digits = block.totals(_DIGITS[block.data])
     words[digits[block.end] > digits[block.start]] = _FIELD
-    feeds = block.totals(block.data == 10)
-    before = feeds[block.bounds[:-1]]
-    number = feeds[block.start] - before[block.row]
+    number = block.totals(block.data == 10)[block.start]
     opens = np.ones(len(words), bool)
     opens[1:] = (number[1:] != number[:-1]) | (block.row[1:] != block.row[:-1])
-    first = np.flatnonzero(opens)
-    size = np.diff(np.append(first, len(words)))
-    place = np.arange(len(words)) - np.repeat(first, size)
-    salted = mix(words + mix(place.astype(np.uint64)))
-    long_enough = size >= MIN_WORDS
-    sums = np.add.reduceat(salted, first) if len(first) else salted
+    cuts = opens.copy()
+    cuts[1:] |= _SENTENCE_END[block.data[block.end[:-1] - 1]]
+    line, sentence = np.flatnonzero(opens), np.flatnonzero(cuts)
+    line_size, sentence_size = (np.diff(np.append(first, len(words))) for first in (line, sentence))
+    # A line of one sentence counts once.
+    part = ~(opens[sentence] & np.append(opens, True)[sentence + sentence_size])
+    first = np.concatenate((line, sentence[part]))
+    size = np.concatenate((line_size, sentence_size[part]))
+    first, size = first[size >= MIN_WORDS], size[size >= MIN_WORDS]
+    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    taken = words[np.repeat(first, size) + place]
+    salted = mix(taken + mix(place.astype(np.uint64)))
+    starts = np.cumsum(size) - size
+    sums = np.add.reduceat(salted, starts) if len(starts) else salted
     leading = np.where(place < LEADING_WORDS, salted, np.uint64(0))
-    leaf = np.add.reduceat(leading, first) if len(first) else leading
-    first, size = first[long_enough], size[long_enough]
+    leaf = np.add.reduceat(leading, starts) if len(starts) else leading
     codes = np.minimum(words >> np.uint64(32), np.uint64(_VARIABLE - 1)).astype("<u4")
+    row = block.row[first]
     return {
-        "row": block.row[first],
-        "number": number[first],
-        "leaf": mix(leaf[long_enough] + mix(size.astype(np.uint64))).view(np.int64),
-        "line": mix(sums[long_enough] + size.astype(np.uint64)).view(np.int64),
+        "row": row,
+        "span": _spans(first - block.first[row], size),
+        "leaf": mix(leaf + mix(size.astype(np.uint64))).view(np.int64),
+        "line": mix(sums + size.astype(np.uint64)).view(np.int64),
         "n_words": size,
         "words": [codes[a : a + n].tobytes() for a, n in zip(first.tolist(), size.tolist(), strict=True)],
     }
 
 
+def long_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of `SHORT_WORDS` + 1 words in one text: first word, hash, and smallest hash of a half as long run."""
+    words, half = block.hasher()(block.start, block.end), SHORT_WORDS // 2
+    n = len(words) - SHORT_WORDS
+    if n <= 0:
+        return np.zeros(0, np.int64), words[:0], words[:0]
+    halves = window_hashes(words, half)
+    whole = mix(halves[:n] + mix(halves[half : half + n] + mix(halves[half + 1 : half + 1 + n])))
+    least = halves[:n].copy()
+    for i in range(1, SHORT_WORDS + 2 - half):
+        np.minimum(least, halves[i : i + n], out=least)
+    first = np.flatnonzero(block.row[:n] == block.row[SHORT_WORDS:])
+    return first, whole[first], least[first]
+
+
 def find_templates(lines: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]]:
     """Assign lines of one leaf to templates, in order, and return the templates.
 
@@ -224,17 +258,91 @@ def _recurring(held: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.groupBy("key", "least").agg(F.count("*").alias("texts")).where("texts >= least").select("key")
 
 
+def _recurring_runs(docs: DataFrame, least: int) -> DataFrame:
+    """(text_id, span) of the runs of more than `SHORT_WORDS` words that `least` texts share."""
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, block in text_blocks(batch.column(1)):
+                first, _, mark = long_runs(block)
+                row = block.row[first]
+                new = np.ones(len(row), bool)
+                new[1:] = (mark[1:] != mark[:-1]) | (row[1:] != row[:-1])
+                ids = batch.column(0).slice(at, block.n_rows).take(pa.array(row[new]))
+                yield pa.RecordBatch.from_arrays([pa.array(mark[new].view(np.int64)), ids], ["key", "text_id"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = batch.column(2).to_pylist()
+            for at, block in text_blocks(batch.column(1)):
+                first, whole, mark = long_runs(block)
+                row = block.row[first]
+                ends = np.searchsorted(row, np.arange(block.n_rows + 1))
+                keep = np.zeros(len(row), bool)
+                for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
+                    keep[a:b] = np.isin(mark[a:b].view(np.int64), np.array(shared[at + i], np.int64))
+                first, whole, row = first[keep], whole[keep], row[keep]
+                ids = batch.column(0).slice(at, block.n_rows).take(pa.array(row))
+                spans = _spans(first - block.first[row], SHORT_WORDS + 1)
+                columns = [pa.array(whole.view(np.int64)), ids, pa.array(spans)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "text_id", "span"])
+
+    texts = docs.select(F.xxhash64("text").alias("text_id"), docs["text"]).where("text is not null")
+    held = stored(map_arrow(texts, marks, "key long, text_id long").distinct(), "marks")
+    found = _recurring(held.select("key", F.lit(least).alias("least"), "text_id"), docs)
+    found = held.join(found, "key").groupBy("text_id").agg(F.collect_set("key").alias("marks"))
+    found = stored(found, "marked-texts")
+    texts = with_maybe(texts, found, "text_id").where("maybe").groupBy("text_id").agg(F.first("text").alias("text"))
+    texts = texts.join(found, "text_id").select("text_id", "text", "marks")
+    held = stored(map_arrow(texts, runs, "key long, text_id long, span long"), "runs")
+    found = _recurring(held.select("key", F.lit(least).alias("least"), "text_id"), docs)
+    return held.join(found, "key").select("text_id", "span")
+
+
+def cut_spans(text: str, spans: list[int]) -> tuple[str, int]:
+    """`text` without the words in `spans`, and how many lines lost words; lines left without words go whole."""
+    _, block = next(text_blocks(pa.array([text])))
+    gone = np.zeros(len(block.start), bool)
+    for span in spans:
+        gone[span >> 32 : (span >> 32) + (span & 0xFFFFFFFF)] = True
+    data, start, out, n_cut, at, word = text.encode(), block.start.tolist(), [], 0, 0, 0
+    for line in data.split(b"\n"):
+        end = at + len(line)
+        to = bisect_left(start, end, word)
+        if not gone[word:to].any():
+            out.append(line)
+        else:
+            n_cut += 1
+            if not gone[word:to].all():
+                edges = [*start[word:to], end]
+                kept = b"".join(data[edges[i] : edges[i + 1]] for i in np.flatnonzero(~gone[word:to]).tolist())
+                out.append(data[at : start[word]] + (kept.rstrip() if gone[to - 1] else kept))
+        at, word = end + 1, to
+    return b"\n".join(out).decode(), n_cut
+
+
+def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (doc, text, spans): doc, the text without the spans, and how many lines lost words."""
+    for batch in batches:
+        texts, spans = batch.column(1).to_pylist(), batch.column(2).to_pylist()
+        cut = [cut_spans(text, of_text) if of_text else (text, 0) for text, of_text in zip(texts, spans, strict=True)]
+        columns = [pa.array([text for text, _ in cut], pa.string()), pa.array([n for _, n in cut], pa.int32())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc", "text", "n_dropped"])
+
+
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """`docs` (with a text column) without lines whose template is in `min_texts` different texts.
 
-    For lines of more than `SHORT_WORDS` words, two texts are enough.
+    The same holds for sentences within lines. For more than `SHORT_WORDS` words, two
+    texts are enough, and the words may start and end anywhere. `n_dropped` counts the
+    lines that went whole or in part.
 
     Adds `n_lines` and `n_dropped`, in place of columns of these names; other columns
     are unchanged. Lines of fewer than three words always stay. Equal texts and near
     copies count once, so copies of a document do not make its lines recur. Null and
     empty texts stay as they are.
     """
-    lines = _read_lines(docs, "number long, leaf long, line long, n_words long")
+    lines = _read_lines(docs, "span long, leaf long, line long, n_words long")
     lines = stored(lines.distinct(), "lines")
     least = F.when(F.col("n_words") > SHORT_WORDS, min(min_texts, 2)).otherwise(min_texts)
     # Only leaves that hold enough different texts can hold a recurring template. Lines
@@ -251,20 +359,22 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     recurring = _recurring(held, docs).withColumnRenamed("key", "template")
     recurring = stored(named.join(recurring, "template").select("line"), "recurring")
 
-    dropped = shared.join(recurring, "line").groupBy("text_id").agg(F.collect_list("number").alias("numbers"))
-    dropped = stored(dropped, "dropped")
+    dropped = shared.join(recurring, "line").select("text_id", "span")
+    dropped = dropped.unionByName(_recurring_runs(docs, min(min_texts, 2)))
+    dropped = stored(dropped.groupBy("text_id").agg(F.collect_set("span").alias("spans")), "dropped")
 
-    # Only texts that lose lines are shuffled. Their number grows with the documents, so
+    # Only texts that lose words are shuffled. Their number grows with the documents, so
     # they are joined by sorting at every size.
     rows = with_maybe(docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_id")), dropped, "text_id")
-    changed = rows.where("maybe").join(dropped.hint("merge"), "text_id", "left").select("doc", "numbers")
-    rows = changed.unionByName(rows.where("not maybe").select("doc", F.lit(None).cast("array<long>").alias("numbers")))
-    text, numbers = F.col("doc")["text"], F.col("numbers")
-    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(numbers, i.cast("long")))
+    changed = rows.where("maybe").join(dropped.hint("merge"), "text_id", "left")
+    changed = changed.select("doc", F.col("doc")["text"].alias("text"), "spans")
+    schema = StructType([*changed.schema.fields[:2], StructField("n_dropped", IntegerType())])
+    same = rows.where("not maybe").select("doc", F.col("doc")["text"].alias("text"), F.lit(0).alias("n_dropped"))
+    rows = map_arrow(changed, _cut_texts, schema).unionByName(same)
     new = {
-        "text": F.when(numbers.isNotNull(), F.array_join(kept, "\n")).otherwise(text),
-        "n_lines": F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)),
-        "n_dropped": F.coalesce(F.array_size(numbers), F.lit(0)),
+        "text": F.col("text"),
+        "n_lines": F.coalesce(F.array_size(F.split(F.col("doc")["text"], "\n")), F.lit(0)),
+        "n_dropped": F.col("n_dropped"),
     }
     old = {name: F.col("doc")[name] for name in docs.columns}
     return rows.select(*(column.alias(name) for name, column in (old | new).items()))

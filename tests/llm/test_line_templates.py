@@ -70,6 +70,20 @@ def test_two_texts_are_enough_for_long_lines(spark):
     assert [row.text for row in got.collect()] == [f"{text}\n{short}" for text in own] * 3
 
 
+def test_passages_go_wherever_they_stand(spark):
+    rng = random.Random(9)
+    passage, sentence = " ".join(prose(rng, 9)), prose(rng, 1)[0] + "."
+    texts, left = [], []
+    for i in range(3):
+        own = prose(rng, 20)
+        shared = [f"{own[1]} {passage} {own[2]}"] if i < 2 else []
+        texts.append("\n".join([own[0], *shared, f"{own[3]}. {sentence} {own[4]}", *own[5:]]))
+        left.append("\n".join([own[0], *([f"{own[1]} {own[2]}"] if i < 2 else []), f"{own[3]}. {own[4]}", *own[5:]]))
+    got = drop_recurring_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.text for row in got] == left
+    assert [row.n_dropped for row in got] == [2, 2, 1]
+
+
 def test_templates_generalise_places_that_differ():
     lines = [np.array(line, np.uint32) for line in ([1, 2, 3, 4, 5], [1, 2, 9, 4, 5], [1, 2, 7, 4, 6], [8, 8, 8, 8, 8])]
     chosen, templates = find_templates(lines)
