@@ -238,7 +238,7 @@ def _solve(cells: DataFrame, length: int, percent: int) -> DataFrame:
     return stored(map_arrow(cells, _cell_links(length, percent), "a long, b long"), "links")
 
 
-def _cluster_links(texts: DataFrame, length: int, percent: int) -> DataFrame:
+def cluster_links(texts: DataFrame, length: int, percent: int) -> DataFrame:
     """Links within clusters; `texts` has class, cluster and text."""
     blocks = F.ceil(F.count("*") / BLOCK_DOCS).cast("int")
     # At most one row per BLOCK_DOCS texts.
@@ -335,7 +335,7 @@ def near_duplicate_classes(docs: DataFrame, length: int = 5, percent: int = 80)
         classes.join(met.select(F.col("node").alias("class"), F.col("component").alias("cluster")), "class"), "members"
     )
     texts = stored(rows.join(bounded_broadcast(members)[0], "doc_id").select("class", "cluster", "text"), "texts")
-    linked = connected_components(_cluster_links(texts, length, percent)).withColumnRenamed("node", "class")
+    linked = connected_components(cluster_links(texts, length, percent)).withColumnRenamed("node", "class")
     linked = classes.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_class = stored(linked.join(stored(smallest, "components"), "component").select("class", "component_id"), "components")

@@ -12,6 +12,7 @@ from logsift.llm import (
     jaccard,
     language,
     line_templates,
+    minhash,
     mixture,
     quality,
     token_counts,
@@ -87,6 +88,12 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard.near_duplicate_classes(read_table(spark, tables_dir, "documents"), length=4, percent=85)
 
 
+def sketched_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their four-word sequences, and which one of each to keep."""
+    found = minhash.minhash_classes(read_table(spark, tables_dir, "documents"), length=4, percent=80)
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
 def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector.
 
