@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logsift.functions.clock import valid_clock
 from logsift.functions.patterns import LINE_PATTERN
 from logsift.jobs.reports import load_lines, load_records
 from logsift.jobs.sql import LINE_PATTERN_RE2, clock_interval_sql, records_cte, valid_clock_sql
@@ -165,11 +166,11 @@ def arrival_window_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def thread_activity_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions of each thread in a file, split by quiet gaps of more than 60 seconds.
 
-    Lines are parsed before repeated deliveries are removed, so a damaged first
-    copy of a line does not hide a later good one.
+    Repeated deliveries are removed last, so a first copy of a line that is damaged
+    or carries no valid time does not hide a later good one.
     """
-    records = dedup_log_lines(load_records(spark, tables_dir))
-    timed = _timed_records(spark, tables_dir, records)
+    records = load_records(spark, tables_dir).where(valid_clock(F.col("ts_text")))
+    timed = _timed_records(spark, tables_dir, dedup_log_lines(records))
     errors = (F.col("level") == "ERROR").cast("int")
     sessions = gap_sessions(timed.withColumn("errors", errors), ["file_id", "thread"], "event_ms", 60_000, ["errors"])
     return sessions.select(
@@ -286,14 +287,16 @@ SELECT time_bucket(INTERVAL 5 MINUTES, timezone('UTC', received_at)) AS window_s
 FROM records GROUP BY ALL ORDER BY window_start, level"""
 )
 
-# Records first, then the copy of each file line that landed first.
+# Records with a valid time first, then the copy of each file line that landed first.
 THREAD_ACTIVITY_SESSIONS_SQL = (
     _timed_sql(
         "WITH "
         + records_cte(name="all_records")
         + """,
 records AS (
-  SELECT * FROM all_records
+  SELECT * FROM all_records WHERE """
+        + valid_clock_sql()
+        + """
   QUALIFY row_number() OVER (PARTITION BY file_id, byte_offset ORDER BY received_at, line ASC NULLS LAST) = 1
 )"""
     )

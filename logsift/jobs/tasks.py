@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,6 +202,23 @@ def write_parsed_records_table_job(spark: SparkSession, tables_dir: str) -> Data
     return write_parsed_records_table(spark, tables_dir)
 
 
+def level_counts_for_day(spark: SparkSession, table_dir: str, day: date | None = None) -> DataFrame:
+    """Task 1 over one file day of a saved records table, by default its latest day.
+
+    Only that day's partition is read. A day that the table lacks gives no rows.
+    """
+    records = read_parsed_records_table(spark, table_dir)
+    day = day or records.agg(F.max("day")).first()[0]
+    return level_counts_by_interval(records.where(F.col("day") == F.lit(day)))
+
+
+def level_counts_for_day_from_records_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task 1 for the latest file day, read from a new records table."""
+    path = fresh_dir(spark, "parsed-records")
+    write_parsed_records_table(spark, tables_dir, path)
+    return level_counts_for_day(spark, path)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _TASK1_LINES = """SELECT row_number() OVER (ORDER BY time_interval, level) AS line_no,
@@ -252,3 +270,15 @@ FROM records r LEFT JOIN log_files f USING (file_id)"""
 
 
 WRITE_PARSED_RECORDS_TABLE_SQL = _records_table_sql()
+
+
+def _latest_day_sql() -> str:
+    from logsift.jobs.sql import SEARCH_PATTERN_RE2, interval_sql, records_cte
+
+    return f"""WITH {records_cte()},
+dated AS (SELECT r.*, f.day FROM records r JOIN log_files f USING (file_id))
+SELECT {interval_sql(300)} AS time_interval, level, count(*) AS n FROM dated
+WHERE day = (SELECT max(day) FROM dated) AND regexp_matches(message, '{SEARCH_PATTERN_RE2}') GROUP BY ALL"""
+
+
+LEVEL_COUNTS_FOR_DAY_FROM_RECORDS_TABLE_SQL = _latest_day_sql()

@@ -47,6 +47,24 @@ def delay_seconds(received_at: Column, event_ms: Column) -> Column:
     return (F.unix_micros(received_at) - event_ms * 1000) / F.lit(1_000_000.0)
 
 
+def join_sessions(parts: DataFrame, keys: list[str], gap_ms: int, sums: Sequence[str] = ()) -> DataFrame:
+    """Join pieces of sessions (`first_ms`, `last_ms`, `n` and `sums`) that lie at most `gap_ms` apart.
+
+    Pieces of a key may overlap; each row must be counted in one piece only.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("first_ms", "last_ms")
+    before = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("first_ms") - before > gap_ms, F.lit(True))
+    numbered = parts.withColumn("_opens", opens.cast("int")).withColumn(
+        "_session", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    totals = [F.sum(name).cast("bigint").alias(name) for name in ("n", *sums)]
+    joined = numbered.groupBy(*keys, "_session").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *totals
+    )
+    return joined.drop("_session")
+
+
 def gap_sessions(
     rows: DataFrame,
     keys: list[str],
@@ -73,15 +91,5 @@ def gap_sessions(
         *(F.col(name).cast("bigint").alias(name) for name in sums),
     )
 
-    def joined(parts: DataFrame, by: list[str]) -> DataFrame:
-        in_order = Window.partitionBy(*by).orderBy("first_ms")
-        opens = F.coalesce(F.col("first_ms") - F.lag("last_ms").over(in_order) > gap_ms, F.lit(True))
-        numbered = parts.withColumn("_opens", opens.cast("int")).withColumn(
-            "_session", F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-        )
-        totals = [F.sum(name).cast("bigint").alias(name) for name in ("n", *sums)]
-        return numbered.groupBy(*by, "_session").agg(
-            F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), *totals
-        )
-
-    return joined(joined(start, [*keys, "_bucket"]).drop("_session"), keys).drop("_session")
+    in_buckets = join_sessions(start, [*keys, "_bucket"], gap_ms, sums)
+    return join_sessions(in_buckets, keys, gap_ms, sums)

@@ -53,13 +53,16 @@ def _check_groups(line_pattern: str) -> None:
         raise ValueError(f"line pattern needs {len(RECORD_FIELDS)} capture groups, found {groups}")
 
 
-def parse_log_records(lines: DataFrame, line_pattern: str = LINE_PATTERN, text_col: str = "line") -> DataFrame:
+def parse_log_records(
+    lines: DataFrame, line_pattern: str = LINE_PATTERN, text_col: str = "line", keep_malformed: bool = False
+) -> DataFrame:
     """Turn lines into records, dropping every line that is not well-formed.
 
     A line is well-formed when `line_pattern` matches all of it (Java rules,
     case-sensitive, greedy captures). Null lines, stack traces, blank lines,
     unknown or lower-case levels and lines with a trailing carriage return are
-    dropped. One output row per well-formed input row, repeats kept.
+    dropped. One output row per well-formed input row, repeats kept. With
+    `keep_malformed` the dropped rows stay, their captures being null.
 
     The pattern is evaluated once per line inside a generator, which also
     keeps later filters on the captures from being pushed below it and
@@ -73,7 +76,8 @@ def parse_log_records(lines: DataFrame, line_pattern: str = LINE_PATTERN, text_c
     split = packed.select(*cols, _parts(line, F.col(_PACKED), anchored).alias(_PARTS))
     parts = F.col(_PARTS)
     record = F.struct(*[parts[i + 1].alias(name) for i, name in enumerate(RECORD_FIELDS)])
-    return split.select(*cols, F.inline(F.when(parts.isNotNull(), F.array(record))))
+    expand = F.inline_outer if keep_malformed else F.inline
+    return split.select(*cols, expand(F.when(parts.isNotNull(), F.array(record))))
 
 
 def malformed_lines(lines: DataFrame, line_pattern: str = LINE_PATTERN, text_col: str = "line") -> DataFrame:

@@ -3,9 +3,8 @@
 The batch operators are reused unchanged on the streaming frame: parsing is a
 generator, the reports are aggregations. Interval labels carry no date, so
 their state is bounded by the number of intervals in a day times the levels
-and needs no watermark; nothing is dropped as late. Line de-duplication keeps
-one key per file line in state, which is what ignoring a copy "whatever its
-landing time" requires; a RocksDB state store suits that at scale.
+and needs no watermark; nothing is dropped as late. Reports that count each
+file line once are in `logsift.streaming.corrections`.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ from logsift.functions.text import longest_match_length
 from logsift.jobs import landing as batch_landing
 from logsift.jobs import reports as batch_reports
 from logsift.operators.aggregates import busiest_first
-from logsift.operators.dedup import LINE_KEY
 from logsift.operators.records import filter_level, parse_log_records
 from logsift.plans.reports import interval_counts
 from logsift.session import fresh_dir
@@ -72,11 +70,6 @@ def longest_match_stream(lines: DataFrame, pattern: str = SEARCH_PATTERN) -> Dat
     return lengths.where(F.col("_len").isNotNull()).groupBy("level").agg(F.max("_len").cast("bigint").alias("max_len"))
 
 
-def dedup_level_totals_stream(lines: DataFrame) -> DataFrame:
-    """Level totals over file lines seen for the first time."""
-    return level_totals_stream(lines.dropDuplicates(list(LINE_KEY)))
-
-
 def arrival_window_counts_stream(lines: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Records per level in windows of landing time.
 
@@ -132,12 +125,6 @@ def streaming_longest_match_job(spark: SparkSession, tables_dir: str, work_dir:
     return run_report_stream(spark, longest_match_stream(lines), MAX_LENGTHS_SCHEMA, "longest-match", ["level"], work_dir)
 
 
-def streaming_dedup_level_totals_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Level totals over the stream, ignoring repeated deliveries of a file line."""
-    lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
-    return run_report_stream(spark, dedup_level_totals_stream(lines), LEVEL_COUNTS_SCHEMA, "dedup-level-totals", ["level"], work_dir)
-
-
 def streaming_arrival_window_counts_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Arrival-time window counts over the landed lines read as a stream."""
     lines = stream_log_lines(spark, table_path(tables_dir, "log_lines"))
@@ -150,6 +137,4 @@ STREAMING_LEVEL_TOTALS_SQL = batch_reports.LEVEL_TOTALS_SQL
 STREAMING_LEVEL_COUNTS_BY_INTERVAL_SQL = batch_reports.LEVEL_COUNTS_BY_INTERVAL_SQL
 STREAMING_BUSIEST_INTERVALS_SQL = batch_reports.BUSIEST_INTERVALS_SQL
 STREAMING_LONGEST_MATCH_SQL = batch_reports.LONGEST_MATCH_BY_LEVEL_SQL
-# Equal to the batch result when copies of a file line carry the same text.
-STREAMING_DEDUP_LEVEL_TOTALS_SQL = batch_landing.LEVEL_TOTALS_DEDUPLICATED_SQL
 STREAMING_ARRIVAL_WINDOW_COUNTS_SQL = batch_landing.ARRIVAL_WINDOW_COUNTS_SQL

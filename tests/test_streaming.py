@@ -13,13 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsift.operators.records import parse_log_records
-from logsift.streaming import incremental, reports
+from logsift.streaming import corrections, incremental, reports
 from logsift.streaming.reports import (
     ARRIVAL_WINDOWS_SCHEMA,
     INTERVAL_COUNTS_SCHEMA,
     arrival_window_counts_stream,
     busiest_intervals_stream,
-    dedup_level_totals_stream,
     level_totals_stream,
     run_report_stream,
     stream_log_lines,
@@ -65,15 +64,6 @@ def test_stream_equals_batch_across_files(spark, scratch):
     assert got.collect() == busiest_intervals(want).collect()
 
 
-def test_stream_ignores_replayed_lines(spark, scratch):
-    landing = f"{scratch}/landing"
-    batch(spark, 0, 10).write.parquet(landing)
-    batch(spark, 5, 10).write.mode("append").parquet(landing)
-    lines = stream_log_lines(spark, landing, max_files_per_trigger=1)
-    got = dict(run_report_stream(spark, dedup_level_totals_stream(lines), "level string, n bigint", "d").collect())
-    assert got == {"INFO": 15}
-
-
 def test_interrupted_epoch_is_not_read(spark, scratch):
     result = f"{scratch}/result"
     spark.createDataFrame([("INFO", 1)], "level string, n bigint").write.parquet(f"{result}/epoch=00000000000000000000")
@@ -139,7 +129,7 @@ def test_new_files_with_old_modification_times_count(spark, scratch):
         reports.streaming_level_counts_by_interval_job,
         reports.streaming_busiest_intervals_job,
         reports.streaming_longest_match_job,
-        reports.streaming_dedup_level_totals_job,
+        corrections.streaming_dedup_level_totals_job,
         reports.streaming_arrival_window_counts_job,
     ],
 )
