@@ -14,10 +14,12 @@ N-grams are hashed into groups, in two ways:
   Pairs that pass are verified on the n-grams themselves.
 
 Equal sets are one class from the start, and only classes are compared. Classes
-that meet, directly or through others, form a cluster. A small cluster is solved
-in one task. A large one is cut into blocks: all blocks are first compared with a few
-pivot documents, and only documents outside the largest component found so far are
-then compared with everything in the cluster, block by block.
+that meet, directly or through others, form a loose cluster. Their points alone are
+compared first, which splits it into clusters that may really hold links; only the
+texts of these are shuffled. A small cluster is solved in one task. A large one is cut
+into blocks: all blocks are first compared with a few pivot documents, and only
+documents outside the largest component found so far are then compared with
+everything in the cluster, block by block.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ GROUPS = 64
 LEAF = 16
 # Documents of a cluster that one task holds at a time.
 BLOCK_DOCS = 128
+# Points of a cluster that one task holds at a time, twice.
+BLOCK_POINTS = 2048
 # Documents, about, that all others of a large cluster are compared with first.
 PIVOTS = 16
 # N-grams in at least COMMON_TEXTS of about SAMPLED_TEXTS sampled texts count as common.
@@ -125,11 +129,11 @@ class Threshold:
 class CountTree:
     """Points of group counts under boxes; finds the sets that may overlap enough."""
 
-    def __init__(self, sets: list[np.ndarray], threshold: Threshold):
+    def __init__(self, points: np.ndarray, threshold: Threshold):
         self.threshold = threshold
-        self.points, sizes = group_counts(sets), np.array([len(s) for s in sets], np.int64)
-        self.order = np.lexsort((self.points[:, 0], sizes))
-        self.sizes, self.levels = sizes[self.order], [self.points[self.order]]
+        sizes, points = points.sum(1, dtype=np.int64), points.astype(np.int32)
+        self.order = np.lexsort((points[:, 0], sizes))
+        self.sizes, self.levels, self.ones = sizes[self.order], [points[self.order]], np.ones(GROUPS, np.int32)
         while len(self.levels[-1]) > LEAF:
             below = self.levels[-1]
             self.levels.append(np.maximum.reduceat(below, np.arange(0, len(below), LEAF)))
@@ -138,7 +142,9 @@ class CountTree:
         """Positions of the sets whose overlap with the given one can be large enough."""
         at = np.arange(len(self.levels[-1]))
         for depth in range(len(self.levels) - 1, -1, -1):
-            most = np.minimum(self.levels[depth][at], point).sum(1)
+            level = self.levels[depth]
+            corners = level if len(at) == len(level) else level[at]
+            most = np.minimum(corners, point) @ self.ones
             if not depth:
                 return self.order[at[most >= self.threshold.needed(self.sizes[at] + size)]]
             # A union has at least `size` elements.
@@ -166,11 +172,10 @@ def find_links(
             parent[i] = i = parent[parent[i]]
         return i
 
-    held = np.flatnonzero(answers)
-    tree = CountTree([sets[i] for i in held], threshold)
-    points, links = group_counts(sets), []
+    held, points, links = np.flatnonzero(answers), group_counts(sets), []
+    tree = CountTree(points[held], threshold)
     for i in np.flatnonzero(asks).tolist():
-        for j in held[tree.search(points[i], len(sets[i]))].tolist():
+        for j in held[tree.search(points[i].astype(np.int32), len(sets[i]))].tolist():
             if ids[i] == ids[j] or root(i) == root(j):
                 continue
             small, large = sorted((sets[i], sets[j]), key=len)
@@ -181,6 +186,62 @@ def find_links(
     return links
 
 
+def near_points(ids: np.ndarray, points: np.ndarray, threshold: Threshold) -> list[tuple[int, int]]:
+    """Links that connect all sets whose points allow them enough overlap."""
+    tree, label, links = CountTree(points, threshold), np.arange(len(ids)), []
+    for i, size in enumerate(points.sum(1, dtype=np.int64).tolist()):
+        if (label == label[i]).all():
+            break
+        near = tree.search(points[i].astype(np.int32), size)
+        near = near[label[near] != label[i]]
+        for name, at in zip(*np.unique(label[near], return_index=True), strict=True):
+            links.append((int(ids[i]), int(ids[near[at]])))
+            label[label == name] = label[i]
+    return links
+
+
+def _point_links(percent: int) -> Callable:
+    """Compares points: (cluster, cell, class, counts), cells in order, to links (a, b)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        threshold, cell, rows = Threshold(percent), None, []
+
+        def solve() -> list[tuple[int, int]]:
+            ids, counts = zip(*rows, strict=True)
+            points = np.frombuffer(b"".join(counts), np.uint32).reshape(-1, GROUPS)
+            return near_points(np.array(ids), points, threshold)
+
+        for batch in batches:
+            links = []
+            for cluster, number, class_id, counts in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if (cluster, number) != cell:
+                    links += solve() if rows else []
+                    cell, rows = (cluster, number), []
+                rows.append((class_id, counts))
+            yield _link_batch(links)
+        if rows:
+            yield _link_batch(solve())
+
+    return run
+
+
+def _split_clusters(members: DataFrame, percent: int) -> DataFrame:
+    """(class, cluster): the loose clusters of `members` (class, cluster, counts), split where no link can be.
+
+    Every two blocks of a cluster's points are compared in a task of their own.
+    """
+    blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_POINTS).cast("int").alias("blocks"))
+    large = bounded_broadcast(stored(blocks.where("blocks > 1"), "clusters"))[0]
+    placed = members.join(large, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cell = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
+    cells = placed.select("cluster", cell.alias("cell"), "class", "counts")
+    cells = cells.repartition("cluster", "cell").sortWithinPartitions("cluster", "cell")
+    near = connected_components(map_arrow(cells, _point_links(percent), "a long, b long"))
+    return near.select(F.col("node").alias("class"), F.col("component").alias("cluster"))
+
+
 def _meeting_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (signature, class) in order: each class with the first one of its signature."""
     last_signature = last_lead = None
@@ -317,26 +378,28 @@ def near_duplicate_classes(docs: DataFrame, length: int = 5, percent: int = 80)
                         batch.column(0).slice(at, len(sets)),
                         pa.array([set_class(s) for s in sets], pa.int64()),
                         pa.array([len(s) for s in sets], pa.int64()),
+                        pa.array([point.tobytes() for point in group_counts(sets).astype(np.uint32)], pa.binary()),
                         pa.ListArray.from_arrays(
                             pa.array(ends, pa.int32()), pa.array(np.concatenate(signatures).view(np.int64))
                         ),
                     ],
-                    ["doc_id", "class", "n_shingles", "signatures"],
+                    ["doc_id", "class", "n_shingles", "counts", "signatures"],
                 )
 
-    measured = map_arrow(rows, measure, "doc_id long, class long, n_shingles long, signatures array<long>")
+    measured = map_arrow(rows, measure, "doc_id long, class long, n_shingles long, counts binary, signatures array<long>")
     sets = stored(measured, "sets")
     filled = sets.where("n_shingles > 0")
     meetings = filled.select(F.explode("signatures").alias("signature"), "class")
     meetings = meetings.repartition("signature").sortWithinPartitions("signature", "class")
     met = connected_components(map_arrow(meetings, _meeting_links, "a long, b long"))
-    classes = stored(filled.groupBy("class").agg(F.min("doc_id").alias("doc_id")), "classes")
-    members = stored(
-        classes.join(met.select(F.col("node").alias("class"), F.col("component").alias("cluster")), "class"), "members"
-    )
+    classes = filled.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"))
+    classes = stored(classes, "classes")
+    loose = classes.join(met.select(F.col("node").alias("class"), F.col("component").alias("cluster")), "class")
+    clusters = _split_clusters(stored(loose.select("class", "cluster", "counts"), "loose-clusters"), percent)
+    members = stored(classes.select("class", "doc_id").join(clusters, "class"), "members")
     texts = stored(rows.join(bounded_broadcast(members)[0], "doc_id").select("class", "cluster", "text"), "texts")
     linked = connected_components(cluster_links(texts, length, percent)).withColumnRenamed("node", "class")
-    linked = classes.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    linked = classes.select("class", "doc_id").join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_class = stored(linked.join(stored(smallest, "components"), "component").select("class", "component_id"), "components")
     alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))

@@ -58,6 +58,7 @@ def corpus(seed: int) -> list[str | None]:
 def test_components_equal_all_pairs(spark, monkeypatch, length, percent, block):
     monkeypatch.setattr(jaccard, "BLOCK_DOCS", block)
     monkeypatch.setattr(jaccard, "COMMON_TEXTS", block)
+    monkeypatch.setattr(jaccard, "BLOCK_POINTS", block * 4)
     texts = corpus(length + block)
     sets = list(plain_sets(texts, length))
     rows = near_duplicate_classes(documents(spark, texts), length, percent).orderBy("doc_id").collect()
