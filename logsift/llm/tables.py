@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,8 +66,14 @@ def map_arrow(df: DataFrame, work: Callable, schema: str | StructType) -> DataFr
     """`df.mapInArrow`, with this library made importable on the executors.
 
     The package's files are handed to Spark once per application, so executors
-    need no installation of it.
+    need no installation of it. Python workers outlive their tasks, so memory that a
+    task no longer uses is given back at its end.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
     context = df.sparkSession.sparkContext
     if context.applicationId not in _SHIPPED:
         package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -74,4 +81,4 @@ def map_arrow(df: DataFrame, work: Callable, schema: str | StructType) -> DataFr
         root, folder = os.path.split(package)
         context.addPyFile(shutil.make_archive(name, "zip", root, folder))
         _SHIPPED.add(context.applicationId)
-    return df.mapInArrow(work, schema)
+    return df.mapInArrow(run, schema)
