@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # How byte-level vocabularies split text: contractions, words, numbers, other
 # symbols, each with one space before, and white space.
@@ -29,7 +29,7 @@ _LETTER, _SPACE = f"A-Za-z{_LATIN}", r" \t\n\r\x0b\x0c"
 _LATIN_SPLIT = re.compile(
     f"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[0-9]+| ?[^{_SPACE}{_LETTER}0-9]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
-# Entries a process keeps; the cache starts anew when full. Longer words are not kept.
+# Entries a process keeps; a full cache drops those not used lately. Longer words are not kept.
 MAX_WORDS = 750_000
 MAX_WORD_CHARS = 100
 
@@ -67,27 +67,59 @@ class WordEncoder(dict):
         )
 
 
+# Stands between words that are encoded in one call.
+BREAK = "\0"
+
+
 class LibraryEncoder(WordEncoder):
-    """Encodes words with the tokenizers library, many missing ones in one call."""
+    """Encodes words with the tokenizers library, many missing ones in one call.
+
+    The missing words are joined to one text, which is split at the breaks between
+    them only. That saves the library's overhead for each single word.
+    """
 
     def __init__(self, tokenizer_json: str):
         super().__init__(tokenizer_json)
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Words that hold the break themselves are encoded one by one.
+        self.whole = Tokenizer.from_str(self.tokenizer.to_str())
+        breaks = pre_tokenizers.Split(BREAK, "isolated")
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence([breaks, to_bytes])
+        (self.break_id,) = self.tokenizer.encode(BREAK, add_special_tokens=False).ids
+
+    def encode_missing(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each of the different `words`."""
+        plain = [word for word in words if BREAK not in word]
+        (encoded,) = self.tokenizer.encode_batch_fast([BREAK.join(plain)], add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4")
+        ends = [*(np.flatnonzero(ids == self.break_id) * 4).tolist(), len(ids) * 4]
+        starts, data = [0, *(end + 4 for end in ends[:-1])], ids.tobytes()
+        found = {word: data[start:end] for word, start, end in zip(plain, starts, ends, strict=False)}
+        for word in words:
+            if BREAK in word:
+                found[word] = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return found
 
     def encode_words(self, words: list[str]) -> bytes:
         found = list(map(self.get, words))
         if None in found:
             places = [i for i, ids in enumerate(found) if ids is None]
-            missing = list({words[i] for i in places})
-            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            new = {word: array("I", e.ids).tobytes() for word, e in zip(missing, encoded, strict=True)}
+            missing = {words[i] for i in places}
+            new = {word: self.older[word] for word in missing if word in self.older}
+            new |= self.encode_missing(list(missing - new.keys()))
             for i in places:
                 found[i] = new[words[i]]
-            if len(self) + len(new) > MAX_WORDS:
+            if len(self) + len(new) > MAX_WORDS // 2:
+                # Words in use come back from the older half; the others go with it.
+                self.older = dict(self)
                 self.clear()
-            self.update({word: ids for word, ids in new.items() if len(word) <= MAX_WORD_CHARS})
+            # The new words of one very long text may be more than the cache holds.
+            kept = islice(new.items(), MAX_WORDS // 2)
+            self.update({word: ids for word, ids in kept if len(word) <= MAX_WORD_CHARS})
         return b"".join(found)
 
 

@@ -6,12 +6,13 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from logsift.llm import elias_fano
+from logsift.llm import elias_fano, pretokens
 from logsift.llm.bpe_automaton import MergeAutomaton, encode_documents, round_trip_digests
 from logsift.llm.pretokens import LibraryEncoder
 from logsift.llm.token_counts import count_by_section, tokens_per_line, tokens_per_section
@@ -49,6 +50,14 @@ def test_both_encoders_equal_the_library(library, tokenizer_json):
         assert machine.decode(machine.encode(text)) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_a_full_cache_changes_nothing(library, tokenizer_json, monkeypatch):
+    monkeypatch.setattr(pretokens, "MAX_WORDS", 40)
+    cached = LibraryEncoder(tokenizer_json)
+    for text in [" ".join(random_texts(8)), *random_texts(300), "a\0\0b", "\0"]:
+        assert np.frombuffer(cached.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(cached.older) <= 40
+
+
 def test_decoding_ids_that_are_no_text(library, tokenizer_json):
     machine, rng = MergeAutomaton(tokenizer_json), random.Random(4)
     for _ in range(500):
@@ -89,6 +98,19 @@ def test_line_and_field_counts_add_up(spark, library):
     assert [row.n_tokens for row in counts] == [1, 3, 0, 1]
 
 
+def test_tokens_per_line_equal_a_count_byte_by_byte(spark, library):
+    texts = random_texts(40) + ["a\n\n\nb\n\n", "x \n y\r\n\r\n"]
+    rows = tokens_per_line(documents(spark, texts), VOCABULARY).orderBy("doc_id", "section").collect()
+    for i, text in enumerate(texts):
+        line_of_byte = [line for line, part in enumerate(text.split("\n")) for _ in (part + "\n").encode()][:-1]
+        expected, at = [0] * (text.count("\n") + 1), 0
+        for token in library.encode(text, add_special_tokens=False).tokens:
+            held = Counter(line_of_byte[at : at + len(token)])
+            expected[max(sorted(held), key=held.get)] += 1
+            at += len(token)
+        assert [row.n_tokens for row in rows if row.doc_id == i] == expected
+
+
 def test_elias_fano():
     rng = np.random.default_rng(1)
     for n, top in ((0, 1), (1, 1), (1, 1 << 40), (5, 2), (3000, 10), (3000, 1 << 33), (700, 701)):
