@@ -5,12 +5,15 @@ their first words. Words that hold a digit are variable fields and count as equa
 Within a leaf, lines that agree in most places form a template, in which the places
 where they differ are variable too. A template found in several different texts is
 boilerplate or a passage copied around, and its lines are dropped. Near copies of a
-text count as one text, so what only they share stays in all of them.
+text form a group that counts as one text, so what only they share stays in all of them.
 
 A passage may start or end inside a sentence. Runs of more than `SHORT_WORDS` equal words
 are therefore dropped too, wherever they stand. Every such run holds the smallest hash of
 its shorter runs, so texts that share one are found by a few hashes each.
 
+Each text is read once, into a table of its lines' hashes, its words' codes and a sketch of
+its word pairs. Only texts with a shared passage, and those that lose words, are read again.
+
 A leaf with very many different lines is parsed in blocks, and then the blocks'
 templates are parsed like lines, so no task holds more than a block.
 """
@@ -26,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from logsift.llm.components import connected_components
 from logsift.llm.tables import map_arrow, stored, with_maybe
 from logsift.llm.words import TextBlock, mix, text_blocks, window_hashes
 from logsift.session import bounded_broadcast
@@ -42,6 +46,9 @@ SKETCH = 128
 # Word pairs outlast scattered edits, while texts that only share boilerplate differ in
 # whole stretches.
 COPY_SHARE = 0.55
+# Near copies are found by equal runs of `BAND` groups of the sketch: at the smallest share,
+# 99 of 100 pairs have one of `BANDS` in common.
+BAND, BANDS = 3, 24
 
 # Stand for every word that holds a digit, and for the places in which a template's lines differ.
 _FIELD, _VARIABLE = np.uint32(0), np.uint32(0xFFFFFFFF)
@@ -56,9 +63,12 @@ def _spans(first: np.ndarray, size: np.ndarray | int) -> np.ndarray:
     return (first.astype(np.int64) << 32) + size
 
 
-def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
-    """Lines and their sentences of at least `MIN_WORDS` words: text, span, leaf, line hash and word hashes."""
-    words = block.hasher()(block.start, block.end)
+def parse_lines(block: TextBlock, hashes: np.ndarray) -> dict[str, np.ndarray]:
+    """Lines and their sentences of at least `MIN_WORDS` words, in order of texts, and the codes of all words.
+
+    A line has its text's `row`, and as `spans`, `leaves` and `lines` its place, its leaf and its hash.
+    """
+    words = hashes.copy()
     digits = block.totals(_DIGITS[block.data])
     words[digits[block.end] > digits[block.start]] = _FIELD
     number = block.totals(block.data == 10)[block.start]
@@ -80,21 +90,20 @@ def parse_lines(block: TextBlock) -> dict[str, np.ndarray | list]:
     sums = np.add.reduceat(salted, starts) if len(starts) else salted
     leading = np.where(place < LEADING_WORDS, salted, np.uint64(0))
     leaf = np.add.reduceat(leading, starts) if len(starts) else leading
-    codes = np.minimum(words >> np.uint64(32), np.uint64(_VARIABLE - 1)).astype("<u4")
     row = block.row[first]
+    order = np.argsort(row, kind="stable")
     return {
-        "row": row,
-        "span": _spans(first - block.first[row], size),
-        "leaf": mix(leaf + mix(size.astype(np.uint64))).view(np.int64),
-        "line": mix(sums + size.astype(np.uint64)).view(np.int64),
-        "n_words": size,
-        "words": [codes[a : a + n].tobytes() for a, n in zip(first.tolist(), size.tolist(), strict=True)],
+        "row": row[order],
+        "spans": _spans(first - block.first[row], size)[order],
+        "leaves": mix(leaf + mix(size.astype(np.uint64))).view(np.int64)[order],
+        "lines": mix(sums + size.astype(np.uint64)).view(np.int64)[order],
+        "codes": np.minimum(words >> np.uint64(32), np.uint64(_VARIABLE - 1)).astype("<u4"),
     }
 
 
-def long_runs(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def long_runs(block: TextBlock, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All runs of `SHORT_WORDS` + 1 words in one text: first word, hash, and smallest hash of a half as long run."""
-    words, half = block.hasher()(block.start, block.end), SHORT_WORDS // 2
+    half = SHORT_WORDS // 2
     n = len(words) - SHORT_WORDS
     if n <= 0:
         return np.zeros(0, np.int64), words[:0], words[:0]
@@ -178,125 +187,141 @@ def _templates(lines: DataFrame) -> DataFrame:
     return joined.select("line", F.coalesce("merged", "template").alias("template"))
 
 
-def _read_lines(docs: DataFrame, columns: str) -> DataFrame:
-    """The lines of all texts, with `text_id` and those of their properties that the schema `columns` names."""
-    names = [column.split()[0] for column in columns.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, block in text_blocks(batch.column(1)):
-                found = parse_lines(block)
-                texts = batch.column(0).slice(at, block.n_rows).take(pa.array(found["row"]))
-                yield pa.RecordBatch.from_arrays([texts, *(pa.array(found[name]) for name in names)], ["text_id", *names])
-
-    rows = docs.select(F.xxhash64("text").alias("text_id"), docs["text"]).where("text is not null")
-    return map_arrow(rows, run, f"text_id long, {columns}")
-
-
-def sketch_texts(block: TextBlock) -> np.ndarray:
-    """Per text, one byte for each of `SKETCH` groups of its word pairs; 0 marks an empty group.
+def sketch_texts(block: TextBlock, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, one byte for each of `SKETCH` groups of its word pairs, 0 for an empty group, and its bands.
 
     The bytes come from the smallest hash of a group, so the share of equal bytes
-    estimates the share of word pairs that two texts have in common.
+    estimates the share of word pairs that two texts have in common. For the bands,
+    empty groups take the hash of the next filled one.
     """
-    pairs = window_hashes(block.hasher()(block.start, block.end), 2)
+    pairs = window_hashes(words, 2)
     inside = block.row[1:] == block.row[:-1]
     row, pairs = block.row[1:][inside], pairs[: len(inside)][inside]
     none = np.uint64(0xFFFFFFFFFFFFFFFF)
     least = np.full(block.n_rows * SKETCH, none)
     np.minimum.at(least, row * SKETCH + (pairs % np.uint64(SKETCH)).astype(np.int64), pairs >> np.uint64(8))
     codes = np.where(least == none, np.uint64(0), mix(least) % np.uint64(255) + np.uint64(1))
-    return codes.astype(np.uint8).reshape(-1, SKETCH)
+    least = least.reshape(-1, SKETCH)
+    step = 1
+    while step < SKETCH:
+        least = np.where(least == none, np.roll(least, -step, 1), least)
+        step *= 2
+    groups = least[:, : BAND * BANDS].reshape(-1, BANDS, BAND)
+    bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), groups.shape[:2])
+    for i in range(BAND):
+        bands = mix(bands + groups[:, :, i])
+    return codes.astype(np.uint8).reshape(-1, SKETCH), bands.view(np.int64)
 
 
-def _read_sketches(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, block in text_blocks(batch.column(1)):
-                sketches = pa.array([sketch.tobytes() for sketch in sketch_texts(block)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, block.n_rows), sketches], ["text_id", "sketch"])
+TEXTS = (
+    "text_id long, sketch binary, bands array<long>, codes binary, "
+    "spans array<long>, leaves array<long>, lines array<long>, marks array<long>"
+)
 
-    rows = docs.select(F.xxhash64("text").alias("text_id"), docs["text"]).where("text is not null")
-    return map_arrow(rows, run, "text_id long, sketch binary")
 
+def _bounds(row: np.ndarray, n_rows: int) -> pa.Array:
+    return pa.array(np.searchsorted(row, np.arange(n_rows + 1)), pa.int32())
 
-def _unlike_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (key, least, sketch), keys in order: up to `least` rows a key, no two of them near copies."""
-    last, kept = None, []
-    for batch in batches:
-        chosen = []
-        keys, leasts, sketches = (column.to_pylist() for column in batch.columns)
-        for i, (key, least, sketch) in enumerate(zip(keys, leasts, sketches, strict=True)):
-            if key != last:
-                last, kept = key, []
-            if len(kept) == least:
-                continue
-            codes = np.frombuffer(sketch, np.uint8)
-            for other in kept:
-                filled = np.count_nonzero(codes | other)
-                if np.count_nonzero((codes == other) & (codes > 0)) >= COPY_SHARE * filled:
-                    break
-            else:
-                kept.append(codes)
-                chosen.append(i)
-        yield batch.take(pa.array(chosen, pa.int64()))
-
-
-def _recurring(held: DataFrame, docs: DataFrame) -> DataFrame:
-    """The keys of `held` (key, least, text_id) that `least` texts hold of which no two are near copies."""
-    held = stored(held.distinct(), "held")
-    often = held.groupBy("key", "least").agg(F.count("*").alias("texts")).where("texts >= least").select("key")
-    held = stored(held.join(often, "key"), "held-often")
-    texts = stored(held.select("text_id").distinct(), "holders")
-    sketches = with_maybe(_read_sketches(docs), texts, "text_id").where("maybe")
-    sketches = sketches.groupBy("text_id").agg(F.first("sketch").alias("sketch"))
-    rows = held.join(sketches, "text_id").select("key", "least", "sketch")
-    # Each task first keeps a few texts a key, so a key that very many texts hold stays small.
-    schema = "key long, least int, sketch binary"
-    rows = map_arrow(rows.sortWithinPartitions("key", "sketch"), _unlike_texts, schema)
-    rows = map_arrow(rows.repartition("key").sortWithinPartitions("key", "sketch"), _unlike_texts, schema)
-    return rows.groupBy("key", "least").agg(F.count("*").alias("texts")).where("texts >= least").select("key")
-
-
-def _recurring_runs(docs: DataFrame, least: int) -> DataFrame:
-    """(text_id, span) of the runs of more than `SHORT_WORDS` words that `least` texts share."""
-
-    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _read_texts(docs: DataFrame) -> DataFrame:
+    """What the texts' lines, passages and likeness to others are found by; a text may have several equal rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
+            # Copies of a text in the same task are read once.
+            first = {text_id: i for i, text_id in reversed(list(enumerate(batch.column(0).to_pylist())))}
+            batch = batch.take(pa.array(sorted(i for text_id, i in first.items() if text_id not in seen), pa.int64()))
+            seen |= first.keys()
             for at, block in text_blocks(batch.column(1)):
-                first, _, mark = long_runs(block)
-                row = block.row[first]
+                words, n = block.hasher()(block.start, block.end), block.n_rows
+                found = parse_lines(block, words)
+                start, _, mark = long_runs(block, words)
+                row = block.row[start]
                 new = np.ones(len(row), bool)
                 new[1:] = (mark[1:] != mark[:-1]) | (row[1:] != row[:-1])
-                ids = batch.column(0).slice(at, block.n_rows).take(pa.array(row[new]))
-                yield pa.RecordBatch.from_arrays([pa.array(mark[new].view(np.int64)), ids], ["key", "text_id"])
+                sketches, bands = sketch_texts(block, words)
+                filled = sketches.any(1)
+                ends = pa.array(block.first * 4, pa.int32()).buffers()[1]
+                of_lines = _bounds(found["row"], n)
+                columns = [
+                    batch.column(0).slice(at, n),
+                    pa.array([sketch.tobytes() for sketch in sketches], pa.binary()),
+                    pa.ListArray.from_arrays(_bounds(np.repeat(np.flatnonzero(filled), BANDS), n), bands[filled].ravel()),
+                    pa.Array.from_buffers(pa.binary(), n, [None, ends, pa.py_buffer(found["codes"].tobytes())]),
+                    *(pa.ListArray.from_arrays(of_lines, found[name]) for name in ("spans", "leaves", "lines")),
+                    pa.ListArray.from_arrays(_bounds(row[new], n), mark[new].view(np.int64)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, [column.split()[0] for column in TEXTS.split(", ")])
+
+    return map_arrow(_with_ids(docs), run, TEXTS)
+
+
+def _with_ids(docs: DataFrame) -> DataFrame:
+    return docs.select(F.xxhash64("text").alias("text_id"), docs["text"]).where("text is not null")
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (a, b, sketch, other): the pairs (a, b) that are near copies."""
+    for batch in batches:
+        one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SKETCH) for i in (2, 3))
+        equal = ((one == other) & (one > 0)).sum(1)
+        yield batch.select([0, 1]).filter(pa.array(equal >= COPY_SHARE * ((one | other) > 0).sum(1)))
+
+
+def copy_groups(texts: DataFrame) -> DataFrame:
+    """(text_id, copies) of the texts that have near copies; `copies` is the smallest text_id of their group.
+
+    Texts with a band in common are compared with the smallest of them, and groups are
+    joined along near copies, so they do not depend on how the texts are dealt over tasks.
+    """
+    bands = texts.select("text_id", F.explode("bands").alias("band"))
+    least = bands.groupBy("band").agg(F.min("text_id").alias("b"), F.max("text_id").alias("last"))
+    least = stored(least.where("b <> last").select("band", "b"), "bands")
+    near = with_maybe(bands, least, "band").where("maybe").join(least, "band")
+    near = stored(near.where("text_id <> b").select(F.col("text_id").alias("a"), "b").distinct(), "near-texts")
+    ids = near.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    sketches = with_maybe(texts.select("text_id", "sketch"), ids, "text_id").where("maybe")
+    sketches = stored(sketches.select("text_id", "sketch").distinct(), "sketches")
+    pairs = near.join(sketches.withColumnRenamed("text_id", "a"), "a")
+    pairs = pairs.join(sketches.select(F.col("text_id").alias("b"), F.col("sketch").alias("other")), "b")
+    links = map_arrow(pairs.select("a", "b", "sketch", "other"), _alike, "a long, b long")
+    return connected_components(links).select(F.col("node").alias("text_id"), F.col("component").alias("copies"))
+
+
+def _shared(keys: DataFrame, name: str) -> DataFrame:
+    """The values of column `name` that texts of more than one group hold."""
+    ends = keys.groupBy(name).agg(F.min("copies").alias("least"), F.max("copies").alias("last"))
+    return ends.where("least <> last").select(name)
+
+
+def _recurring_runs(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """(text_id, span) of the runs of more than `SHORT_WORDS` words that different texts share."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared = batch.column(2).to_pylist()
             for at, block in text_blocks(batch.column(1)):
-                first, whole, mark = long_runs(block)
+                first, whole, mark = long_runs(block, block.hasher()(block.start, block.end))
                 row = block.row[first]
                 ends = np.searchsorted(row, np.arange(block.n_rows + 1))
                 keep = np.zeros(len(row), bool)
                 for i, (a, b) in enumerate(zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)):
                     keep[a:b] = np.isin(mark[a:b].view(np.int64), np.array(shared[at + i], np.int64))
                 first, whole, row = first[keep], whole[keep], row[keep]
-                ids = batch.column(0).slice(at, block.n_rows).take(pa.array(row))
+                ids, copies = (batch.column(i).slice(at, block.n_rows).take(pa.array(row)) for i in (0, 3))
                 spans = _spans(first - block.first[row], SHORT_WORDS + 1)
-                columns = [pa.array(whole.view(np.int64)), ids, pa.array(spans)]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "text_id", "span"])
+                columns = [pa.array(whole.view(np.int64)), ids, copies, pa.array(spans)]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "text_id", "copies", "span"])
 
-    texts = docs.select(F.xxhash64("text").alias("text_id"), docs["text"]).where("text is not null")
-    held = stored(map_arrow(texts, marks, "key long, text_id long").distinct(), "marks")
-    found = _recurring(held.select("key", F.lit(least).alias("least"), "text_id"), docs)
-    found = held.join(found, "key").groupBy("text_id").agg(F.collect_set("key").alias("marks"))
-    found = stored(found, "marked-texts")
-    texts = with_maybe(texts, found, "text_id").where("maybe").groupBy("text_id").agg(F.first("text").alias("text"))
-    texts = texts.join(found, "text_id").select("text_id", "text", "marks")
-    held = stored(map_arrow(texts, runs, "key long, text_id long, span long"), "runs")
-    found = _recurring(held.select("key", F.lit(least).alias("least"), "text_id"), docs)
-    return held.join(found, "key").select("text_id", "span")
+    marks = texts.select("text_id", "copies", F.explode("marks").alias("mark"))
+    common = stored(_shared(marks, "mark"), "marks")
+    found = with_maybe(marks, common, "mark").where("maybe").join(common, "mark")
+    found = stored(found.groupBy("text_id", "copies").agg(F.collect_set("mark").alias("marks")), "marked-texts")
+    marked = with_maybe(_with_ids(docs), found, "text_id").where("maybe").groupBy("text_id").agg(F.first("text").alias("text"))
+    marked = marked.join(found, "text_id").select("text_id", "text", "marks", "copies")
+    held = stored(map_arrow(marked, runs, "key long, text_id long, copies long, span long"), "runs")
+    return held.join(_shared(held, "key"), "key").select("text_id", "span")
 
 
 def cut_spans(text: str, spans: list[int]) -> tuple[str, int]:
@@ -331,7 +356,7 @@ def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """`docs` (with a text column) without lines whose template is in `min_texts` different texts.
+    """`docs` (with a text column) without lines whose template is in `min_texts` (2 or more) different texts.
 
     The same holds for sentences within lines. For more than `SHORT_WORDS` words, two
     texts are enough, and the words may start and end anywhere. `n_dropped` counts the
@@ -342,31 +367,33 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS) -> DataFra
     copies count once, so copies of a document do not make its lines recur. Null and
     empty texts stay as they are.
     """
-    lines = _read_lines(docs, "span long, leaf long, line long, n_words long")
-    lines = stored(lines.distinct(), "lines")
-    least = F.when(F.col("n_words") > SHORT_WORDS, min(min_texts, 2)).otherwise(min_texts)
-    # Only leaves that hold enough different texts can hold a recurring template. Lines
-    # of other leaves that pass the filter change nothing, as texts are counted again.
-    leaves = lines.groupBy("leaf", least.alias("least")).agg(F.count_distinct("text_id").alias("texts"))
-    leaves = leaves.where("texts >= least")
-    leaves = stored(leaves.select("leaf"), "leaves")
-    shared = stored(with_maybe(lines, leaves, "leaf").where("maybe").drop("maybe"), "shared-lines")
-    # The words are read from the texts again, so that those of most lines are never stored.
-    words = with_maybe(_read_lines(docs, "leaf long, line long, words binary"), leaves, "leaf").where("maybe")
-    words = words.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
+    texts = stored(_read_texts(docs), "texts")
+    groups = bounded_broadcast(stored(copy_groups(texts), "copy-groups"))[0]
+    texts = texts.join(groups, "text_id", "left").withColumn("copies", F.coalesce("copies", "text_id"))
+    lines = texts.select("text_id", "copies", "codes", F.inline(F.arrays_zip("spans", "leaves", "lines")))
+    lines = lines.withColumnsRenamed({"spans": "span", "leaves": "leaf", "lines": "line"})
+    # Only leaves that different texts share can hold a recurring template. Lines of other
+    # leaves that pass the filter change nothing, as texts are counted again.
+    leaves = stored(_shared(lines, "leaf"), "leaves")
+    n_words = F.col("span").bitwiseAND(0xFFFFFFFF)
+    first = F.shiftright("span", 32)
+    words = F.substring("codes", (first * 4 + 1).cast("int"), (n_words * 4).cast("int"))
+    lines = with_maybe(lines, leaves, "leaf").where("maybe")
+    shared = stored(lines.select("text_id", "copies", "span", "leaf", "line", words.alias("words")), "shared-lines")
+    words = shared.groupBy("line").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"))
     named = stored(_templates(stored(words, "line-words")), "line-templates")
-    held = shared.join(named, "line").select(F.col("template").alias("key"), least.alias("least"), "text_id")
-    recurring = _recurring(held, docs).withColumnRenamed("key", "template")
+    least = F.when(n_words > SHORT_WORDS, 2).otherwise(min_texts)
+    held = shared.join(named, "line").groupBy("template", least.alias("least"))
+    recurring = held.agg(F.count_distinct("copies").alias("texts")).where("texts >= least").select("template")
     recurring = stored(named.join(recurring, "template").select("line"), "recurring")
 
     dropped = shared.join(recurring, "line").select("text_id", "span")
-    dropped = dropped.unionByName(_recurring_runs(docs, min(min_texts, 2)))
+    dropped = dropped.unionByName(_recurring_runs(docs, texts))
     dropped = stored(dropped.groupBy("text_id").agg(F.collect_set("span").alias("spans")), "dropped")
 
-    # Only texts that lose words are shuffled. Their number grows with the documents, so
-    # they are joined by sorting at every size.
+    # Only texts that lose words are shuffled.
     rows = with_maybe(docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_id")), dropped, "text_id")
-    changed = rows.where("maybe").join(dropped.hint("merge"), "text_id", "left")
+    changed = rows.where("maybe").join(dropped, "text_id", "left")
     changed = changed.select("doc", F.col("doc")["text"].alias("text"), "spans")
     schema = StructType([*changed.schema.fields[:2], StructField("n_dropped", IntegerType())])
     same = rows.where("not maybe").select("doc", F.col("doc")["text"].alias("text"), F.lit(0).alias("n_dropped"))

@@ -98,6 +98,22 @@ def test_templates_do_not_loosen_with_each_line():
         assert chosen[0] != chosen[2]
 
 
+def test_results_do_not_depend_on_partitions(spark):
+    rng = random.Random(11)
+    footer, passage = prose(rng, 1)[0], " ".join(prose(rng, 4))
+    texts = []
+    for i in range(12):
+        # A chain of edits, in which neighbours are near copies and the ends are not.
+        body = prose(rng, 14) if i % 6 == 0 else [*texts[-1].split("\n")[:14]]
+        body[i % 6 * 2] = prose(rng, 1)[0]
+        body[i % 6 * 2 + 1] = prose(rng, 1)[0]
+        texts.append("\n".join([*body, *([footer] if i % 3 else []), *([passage] if i in (2, 8) else [])]))
+    docs = documents(spark, texts * 3)
+    results = [drop_recurring_lines(docs.repartition(n)).orderBy("doc_id").collect() for n in (1, 7, 50)]
+    assert results[0] == results[1] == results[2]
+    assert all(passage not in row.text for row in results[0])
+
+
 def test_odd_and_empty_tables(spark):
     got = drop_recurring_lines(documents(spark, ODD_TEXTS)).orderBy("doc_id").collect()
     assert [row.text for row in got] == ODD_TEXTS
