@@ -31,7 +31,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from logsift.llm.components import connected_components
 from logsift.llm.tables import map_arrow, stored, with_maybe
-from logsift.llm.words import TextBlock, mix, text_blocks, window_hashes
+from logsift.llm.words import IS_WORD_BYTE, TextBlock, mix, text_blocks, window_hashes
 from logsift.session import bounded_broadcast
 
 LEADING_WORDS = 3
@@ -326,22 +326,31 @@ def _recurring_runs(docs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def cut_spans(text: str, spans: list[int]) -> tuple[str, int]:
     """`text` without the words in `spans`, and how many lines lost words; lines left without words go whole."""
-    _, block = next(text_blocks(pa.array([text])))
-    gone = np.zeros(len(block.start), bool)
+    data = text.encode()
+    inside = IS_WORD_BYTE[np.frombuffer(data, np.uint8)]
+    start = np.flatnonzero(np.diff(inside, prepend=False) & inside).tolist()
+    gone = bytearray(len(start))
     for span in spans:
-        gone[span >> 32 : (span >> 32) + (span & 0xFFFFFFFF)] = True
-    data, start, out, n_cut, at, word = text.encode(), block.start.tolist(), [], 0, 0, 0
+        first, size = span >> 32, span & 0xFFFFFFFF
+        gone[first : first + size] = b"\1" * size
+    out, n_cut, at, word = [], 0, 0, 0
     for line in data.split(b"\n"):
         end = at + len(line)
         to = bisect_left(start, end, word)
-        if not gone[word:to].any():
+        n_gone = gone.count(1, word, to)
+        if not n_gone:
             out.append(line)
         else:
             n_cut += 1
-            if not gone[word:to].all():
-                edges = [*start[word:to], end]
-                kept = b"".join(data[edges[i] : edges[i + 1]] for i in np.flatnonzero(~gone[word:to]).tolist())
-                out.append(data[at : start[word]] + (kept.rstrip() if gone[to - 1] else kept))
+            if n_gone < to - word:
+                kept, i = [data[at : start[word]]], word
+                while -1 < (i := gone.find(0, i, to)):
+                    after = gone.find(1, i, to)
+                    kept.append(data[start[i] : end if after < 0 else start[after]])
+                    i = to if after < 0 else after
+                if gone[to - 1]:
+                    kept[-1] = kept[-1].rstrip()
+                out.append(b"".join(kept))
         at, word = end + 1, to
     return b"\n".join(out).decode(), n_cut
 
