@@ -1,0 +1,94 @@
+"""How often words and word n-grams occur in a whole table, in counters of fixed number.
+
+Every word and every n-gram of every text is counted in the counter that its hash
+names. Things that share a counter share its count, so a count may be too high but
+never too low.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from logsift.llm.tables import map_arrow
+from logsift.llm.words import text_blocks, window_hashes
+
+WORD_COUNTERS = 1 << 20
+GRAM_COUNTERS = 1 << 22
+# Counters in one row of the tables of counts.
+_ROW = 1 << 10
+
+
+class Frequencies:
+    """Counts of words and n-grams, kept as logarithms in one byte each."""
+
+    def __init__(self, counts: np.ndarray, length: int, common: int):
+        words, grams = np.split(counts, [WORD_COUNTERS])
+        self.length = length
+        self.words = self._levels(words)
+        # What rare n-grams that share a counter add up to must not make them look common.
+        usual = float(np.median(grams))
+        self.grams = np.where(grams >= common + usual + 4 * usual**0.5, self._levels(grams), 0).astype(np.uint8)
+
+    @staticmethod
+    def _levels(counts: np.ndarray) -> np.ndarray:
+        return np.minimum(np.log2(counts + 1) * 6, 255).astype(np.uint8)
+
+    def of_windows(self, words: np.ndarray) -> np.ndarray:
+        """How frequent the words of each n-gram are, from 0 to 255; `words` are hashes in text order."""
+        levels = self.words[words % np.uint64(WORD_COUNTERS)].astype(np.uint64)
+        n = max(0, len(words) - self.length + 1)
+        return sum(levels[i : i + n] for i in range(self.length)) // np.uint64(self.length)
+
+    def of_common(self, grams: np.ndarray) -> np.ndarray:
+        """How frequent each n-gram (hash) is, from 1 to 255, or 0 if it is not common."""
+        return self.grams[grams % np.uint64(GRAM_COUNTERS)].astype(np.uint64)
+
+
+def _count(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(WORD_COUNTERS + GRAM_COUNTERS, np.int32)
+        for batch in batches:
+            for _, block in text_blocks(batch.column(0), lower=True):
+                words = block.hasher()(block.start, block.end)
+                grams = window_hashes(words, length)
+                grams = grams[block.row[: len(grams)] == block.row[len(words) - len(grams) :]]
+                np.add.at(counts, (words % np.uint64(WORD_COUNTERS)).view(np.int64), np.int32(1))
+                np.add.at(counts, (grams % np.uint64(GRAM_COUNTERS)).view(np.int64) + WORD_COUNTERS, np.int32(1))
+        rows = counts.reshape(-1, _ROW)
+        places = np.flatnonzero(rows.any(1))
+        for part in np.array_split(places, max(1, len(places) // 1000)):
+            yield _rows(part, rows[part].astype(np.float32))
+
+    return run
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for place, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            sums[place] = np.frombuffer(counts.as_buffer(), np.float32) + sums.get(place, np.float32(0))
+    if sums:
+        yield _rows(list(sums), list(sums.values()))
+
+
+def _rows(places, counts) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(places, pa.int32()), pa.array([row.tobytes() for row in counts], pa.binary())], ["place", "counts"]
+    )
+
+
+def count_words_and_grams(texts: DataFrame, length: int, common: int) -> Frequencies:
+    """Frequencies over all rows of `texts`, a table of one string column; A-Z count as a-z.
+
+    N-grams found `common` times or more count as common.
+    """
+    schema = "place int, counts binary"
+    parts = map_arrow(texts, _count(length), schema).repartition("place")
+    total = np.zeros(((WORD_COUNTERS + GRAM_COUNTERS) // _ROW, _ROW), np.float32)
+    for row in map_arrow(parts, _add_up, schema).collect():
+        total[row.place] = np.frombuffer(row.counts, np.float32)
+    return Frequencies(total.ravel(), length, common)
