@@ -19,6 +19,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logsift.operators.aggregates import sort_report
+
 EPOCH_PREFIX = "epoch="
 KEPT_EPOCHS = 2
 
@@ -28,7 +30,8 @@ def epoch_writer(result_dir: str, order: Sequence[Column | str] | None = None) -
     written: list[str] = []
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        out = batch.orderBy(*order).coalesce(1) if order else batch
+        # One sort holds the memory of one; sorted ranges merged into one task would each take their own.
+        out = sort_report(batch, *order) if order else batch
         path = f"{result_dir}/{EPOCH_PREFIX}{epoch_id:020d}"
         out.write.mode("overwrite").parquet(path)
         written.append(path)

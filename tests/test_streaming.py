@@ -160,3 +160,14 @@ def test_failure_between_result_and_checkpoint_repeats_nothing(spark, scratch):
     assert len(committed_epochs(spark, f"{work}/totals")) == 1
     batch(spark, 50, 3).write.mode("append").parquet(landing)
     assert dict(incremental.run_incremental_level_totals(spark, landing, work).collect()) == {"INFO": 9}
+
+
+def test_ordered_result_is_sorted_once(spark, scratch, monkeypatch):
+    """The result is gathered and then sorted, not sorted in ranges that one task holds together."""
+    batch, plans = spark.range(500).selectExpr("cast(id % 97 as string) AS level", "id AS n"), []
+    write = type(batch).write
+    monkeypatch.setattr(type(batch), "write", property(lambda df: plans.append(df._jdf.queryExecution().toString()) or write.fget(df)))
+    epoch_writer(f"{scratch}/totals", ["level", "n"])(batch, 0)
+    assert "rangepartitioning" not in plans[0]
+    rows = [tuple(row) for row in spark.read.parquet(f"{scratch}/totals/epoch={0:020d}").collect()]
+    assert rows == sorted((str(i % 97), i) for i in range(500))
