@@ -138,3 +138,22 @@ def plain_groups(places, pairs):
         old, new = sorted((label[places[a]], label[places[b]]), reverse=True)
         label = [new if x == old else x for x in label]
     return label
+
+
+def test_frequencies_count_every_text(spark):
+    """A passage of a few texts among many is seen as common, however the rows are dealt."""
+    from logsift.llm.frequencies import count_words_and_grams
+    from logsift.llm.jaccard import gram_sets
+    from logsift.llm.words import text_blocks
+
+    import pyarrow as pa
+
+    rng = random.Random(3)
+    passage = words(rng, 20, 10**6)
+    texts = [" ".join(words(rng, 10, 10**6) + (passage if i % 1000 == 0 else [])) for i in range(12_000)]
+    ((_, block),) = text_blocks(pa.array([" ".join(passage), texts[1]]))
+    popular, rare = gram_sets(block, 4)
+    for parts in (1, 5):
+        frequencies = count_words_and_grams(documents(spark, texts).select("text").repartition(parts), 4, 10)
+        assert (frequencies.of_common(popular) > 0).all()
+        assert not frequencies.of_common(rare).any()
