@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from logsift.llm import jaccard
@@ -68,8 +70,6 @@ def test_components_equal_all_pairs(spark, monkeypatch, length, percent, block):
 
 def test_every_link_meets(spark):
     """Sets at the edge of the threshold share a signature, at every size."""
-    import numpy as np
-
     rng = np.random.default_rng(2)
     for percent in (80, 85):
         threshold = jaccard.Threshold(percent)
@@ -101,3 +101,15 @@ def test_components_of_chains_and_stars(spark):
     assert {row.node: row.component for row in rows} == (
         dict.fromkeys(range(61), 0) | dict.fromkeys(range(100, 400), 100) | {500: 500}
     )
+
+
+def test_common_grams_are_counted_over_all_texts(spark):
+    """Of two passages, the one in just enough of 12,000 texts is common and the other, in one text less, is not."""
+    rng = random.Random(3)
+    common, rare = words(rng, 20, 10**6), words(rng, 20, 10**6)
+    texts = [words(rng, 6, 10**6) + (common if i % 1000 == 0 else rare if i % 1000 == 1 and i > 1 else []) for i in range(12_000)]
+    ((_, block),) = jaccard.text_blocks(pa.array([" ".join(common)]))
+    (expected,) = jaccard.gram_sets(block, 4)
+    for parts in (1, 5):
+        docs = documents(spark, [" ".join(text) for text in texts]).select("doc_id", "text").repartition(parts)
+        assert np.array_equal(jaccard.common_grams(docs, 4), expected)
