@@ -58,6 +58,16 @@ def test_a_full_cache_changes_nothing(library, tokenizer_json, monkeypatch):
         assert len(cached.older) <= 40
 
 
+def test_the_automaton_keeps_few_words(library, tokenizer_json, monkeypatch):
+    monkeypatch.setattr(pretokens, "MAX_WORDS", 40)
+    machine = MergeAutomaton(tokenizer_json)
+    for text in random_texts(300):
+        assert np.frombuffer(machine.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(machine) + len(machine.older) <= 16
+    machine.forget_words()
+    assert not machine and not machine.older and not machine.arcs
+
+
 def test_decoding_ids_that_are_no_text(library, tokenizer_json):
     machine, rng = MergeAutomaton(tokenizer_json), random.Random(4)
     for _ in range(500):
