@@ -1,22 +1,58 @@
-"""The broadcast filter lets every row with a partner pass, and most others not."""
+"""Working tables and shuffle files go as soon as nothing reads them any more."""
 
 from __future__ import annotations
 
-import pytest
+import os
+import time
+
 from pyspark.sql import functions as F
 
-from logsift.llm import tables
-
-
-@pytest.mark.parametrize("bits", [64, 1 << 26])
-def test_filter_misses_no_key(spark, monkeypatch, bits):
-    monkeypatch.setattr(tables, "FILTER_BITS", bits)
-    keys = spark.range(0, 300, 3).toDF("key")
-    rows = spark.range(300).select(F.when(F.col("id") != 7, F.col("id")).alias("key"), F.lit("a").alias("note"))
-    got = tables.with_maybe(rows, keys, "key")
-    assert got.columns == ["key", "note", "maybe"]
-    passed = [row.key for row in got.where("maybe").collect()]
-    assert set(range(0, 300, 3)) <= set(passed)
-    assert got.count() == 300
-    assert bits == 64 or len(passed) == 100
-    assert tables.with_maybe(rows, keys.limit(0), "key").where("maybe").count() == 0
+from logsift.llm.line_templates import drop_recurring_lines
+from logsift.llm.tables import CLEAN_SHUFFLES, stored, stored_alone
+from logsift.session import shared_dir
+
+from .texts import documents
+
+
+def folders(spark) -> set[str]:
+    path = shared_dir(spark).removeprefix("file:")
+    return set(os.listdir(path)) if os.path.isdir(path) else set()
+
+
+def shuffle_files(spark) -> set[str]:
+    found = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+    return {path for path in found.split("\n") if os.path.basename(path).startswith("shuffle_")}
+
+
+def test_shuffle_files_go_with_the_query_that_wrote_them(spark):
+    before, setting = shuffle_files(spark), spark.conf.get(CLEAN_SHUFFLES, None)
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    got = stored(counts, "counts")
+    end = time.time() + 20
+    while shuffle_files(spark) - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert spark.conf.get(CLEAN_SHUFFLES, None) == setting
+    assert got.count() == counts.count() == 10
+
+
+def test_tables_stored_on_the_way_are_removed(spark):
+    kept = stored(spark.range(5), "kept")
+    before = folders(spark)
+
+    def doubled():
+        inner = stored_alone(lambda: stored(kept, "first").union(kept), "inner")
+        return inner.groupBy("id").count()
+
+    got = stored_alone(doubled, "doubled")
+    assert {name.split("-")[0] for name in folders(spark) - before} == {"doubled"}
+    assert sorted(got.collect()) == [(i, 2) for i in range(5)]
+    assert kept.count() == 5
+
+
+def test_only_the_dropped_words_stay_stored(spark):
+    before = folders(spark)
+    texts = [f"one line that comes again\nthe word {word} alone" for word in ("red", "green", "blue", "black")]
+    got = drop_recurring_lines(documents(spark, texts))
+    assert {name.split("-")[0] for name in folders(spark) - before} == {"dropped"}
+    assert got.count() == len(texts)
