@@ -126,14 +126,17 @@ def find_templates(lines: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]
     chosen, n = [], 0
     templates = np.zeros((len(lines), len(lines[0])), np.uint32)
     for line in lines:
-        equal = (templates[:n] == line) & (line != _VARIABLE)
-        share = equal.mean(1)
-        best = int(share.argmax()) if n else 0
-        if n and share[best] >= SIMILARITY:
-            templates[best][~equal[best]] = _VARIABLE
-        else:
-            best, n = n, n + 1
-            templates[best] = line
+        best = n
+        if n:
+            equal = (templates[:n] == line) & (line != _VARIABLE)
+            share = equal.mean(1)
+            closest = int(share.argmax())
+            if share[closest] >= SIMILARITY:
+                best = closest
+                templates[best][~equal[best]] = _VARIABLE
+        if best == n:
+            templates[n] = line
+            n += 1
         chosen.append(best)
     return chosen, list(templates[:n])
 
@@ -141,31 +144,37 @@ def find_templates(lines: list[np.ndarray]) -> tuple[list[int], list[np.ndarray]
 def _parse_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From (leaf, part, line, words), parts in order: each line's template and that template's words."""
     part, lines, words = None, [], []
+    solved: list[tuple] = []
 
-    def solve() -> pa.RecordBatch:
+    def solve() -> None:
         chosen, templates = find_templates(words)
         # A template is named by its first line, so names are unique over all parts.
         names = {}
         for line, template in zip(lines, chosen, strict=True):
             names.setdefault(template, line)
-        columns = [
-            pa.array([part[0]] * len(lines), pa.int64()),
-            pa.array(lines, pa.int64()),
-            pa.array([names[t] for t in chosen], pa.int64()),
-            pa.array([templates[t].tobytes() for t in chosen], pa.binary()),
-        ]
-        return pa.RecordBatch.from_arrays(columns, ["leaf", "line", "template", "words"])
+        codes = [template.tobytes() for template in templates]
+        solved.extend((part[0], line, names[t], codes[t]) for line, t in zip(lines, chosen, strict=True))
+
+    def found() -> pa.RecordBatch:
+        # Most leaves have a few lines only, so many of them go into one batch.
+        columns = zip(*solved, strict=True) if solved else [()] * 4
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
+        solved.clear()
+        return pa.RecordBatch.from_arrays(arrays, ["leaf", "line", "template", "words"])
 
     for batch in batches:
         for leaf, number, line, code in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if (leaf, number) != part:
                 if lines:
-                    yield solve()
+                    solve()
                 part, lines, words = (leaf, number), [], []
             lines.append(line)
             words.append(np.frombuffer(code, "<u4"))
+        yield found()
     if lines:
-        yield solve()
+        solve()
+        yield found()
 
 
 def _templates(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logsift.llm import line_templates
@@ -118,3 +119,13 @@ def test_odd_and_empty_tables(spark):
     got = drop_recurring_lines(documents(spark, ODD_TEXTS)).orderBy("doc_id").collect()
     assert [row.text for row in got] == ODD_TEXTS
     assert drop_recurring_lines(documents(spark, [])).count() == 0
+
+
+def test_small_leaves_share_a_batch():
+    words = [np.array([leaf, 1, 2, 3], "<u4").tobytes() for leaf in range(100)]
+    columns = [pa.array(range(100)), pa.array([0] * 100), pa.array(range(100)), pa.array(words)]
+    rows = pa.RecordBatch.from_arrays(columns, ["leaf", "part", "line", "words"])
+    got = list(line_templates._parse_leaves(iter([rows])))
+    assert len(got) <= 2
+    lines = [(leaf, leaf, leaf, code) for leaf, code in enumerate(words)]
+    assert [tuple(row.values()) for batch in got for row in batch.to_pylist()] == lines
