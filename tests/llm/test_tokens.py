@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from logsift.llm import elias_fano, pretokens
-from logsift.llm.bpe_automaton import MergeAutomaton, encode_documents, round_trip_digests
+from logsift.llm.bpe_automaton import MergeAutomaton, encode_documents, label_lengths, round_trip_digests
 from logsift.llm.pretokens import LibraryEncoder
 from logsift.llm.token_counts import count_by_section, tokens_per_line, tokens_per_section
 from logsift.llm.token_files import document_spans, write_token_files
@@ -152,3 +152,8 @@ def test_empty_tables(spark, scratch):
     assert tokens_per_line(empty, VOCABULARY).count() == 0
     write_token_files(empty, VOCABULARY, f"{scratch}/none")
     assert document_spans(spark, f"{scratch}/none").count() == 0
+
+
+def test_only_lengths_of_labels_that_may_start_there_are_tried():
+    labels = [b"a", b"ab", b"xyz", b"abcd", b"abcdefg", b"abxyz"]
+    assert label_lengths(labels) == {b"abcd": (7, 4, 3, 2, 1), b"abxy": (5, 3, 2, 1)}
